@@ -40,5 +40,5 @@ def test_wide_and_ecommerce_rows(spark, small):
     wide = commerce.wide_events(spark, small)
     assert wide.count() == ev.count()
     eco = commerce.ecommerce_events(spark, small)
-    n_items = ev.selectExpr("sum(size(coalesce(items, array()))) AS n").collect()[0].n
+    n_items = ev.selectExpr("sum(greatest(coalesce(size(items), 0), 0)) AS n").collect()[0].n
     assert eco.count() == n_items
