@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwork.functions.keys import PROPERTY_TZ
 from clickwork.functions.params import FLAT_PARAMS
 from clickwork.operators import domains, events, flatten, identity
-from clickwork.sources.export import read_export_tables, read_table
+from clickwork.sources.export import EXPORT_TABLES, read_export_tables, read_table
 
 
 def export(spark: SparkSession, root: str) -> DataFrame:
