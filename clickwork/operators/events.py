@@ -76,12 +76,8 @@ def number_events(df: DataFrame, tiebreak: tuple[str, ...] = DUPLICATE_TIEBREAK)
     """
     day = F.floor(F.col("event_micros") / F.lit(MICROS_PER_DAY))
     df = df.withColumn("_day", day).repartition("primary_user_id", "_day")
-    ties = [F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]
-    dup_w = Window.partitionBy("primary_user_id", "_day", "_h").orderBy("event_micros", *ties)
-    df = (df.withColumn("event_number", F.row_number().over(dup_w))
-          .withColumn("event_id", F.concat("_h", F.lit("_"), F.col("event_number").cast("string"))))
-
-    # rows per (user, day, session) -> offsets from earlier days
+    # rows per (user, day, session) -> offsets from earlier days; computed from the
+    # repartitioned rows before any window, so it reuses the same shuffle output
     per_sd = df.groupBy("primary_user_id", "_day", "full_session_id").agg(
         F.count(F.lit(1)).alias("_n"))
     before = Window.unboundedPreceding
@@ -98,6 +94,11 @@ def number_events(df: DataFrame, tiebreak: tuple[str, ...] = DUPLICATE_TIEBREAK)
     per_day = per_day.select("primary_user_id", "_day", "_s_offsets",
                              F.coalesce(u_off, F.lit(0)).alias("_u_off"))
 
+    ties = [F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]
+    dup_w = Window.partitionBy("primary_user_id", "_day", "_h").orderBy("event_micros", *ties)
+    df = (df.withColumn("event_number", F.row_number().over(dup_w))
+          .withColumn("event_id", F.concat("_h", F.lit("_"), F.col("event_number").cast("string"))))
+
     order = [F.col("event_micros"), F.col("event_id")]
     user_w = Window.partitionBy("primary_user_id", "_day").orderBy(*order)
     sess_w = Window.partitionBy("primary_user_id", "_day", "full_session_id").orderBy(*order)

@@ -11,6 +11,7 @@ from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
 from clickwork.plans.sessions import build_sessions, session_rollup
 from clickwork.sources.export import read_table
+from clickwork.sources.sinks import materialize
 
 AS_OF = "2024-07-01"
 
@@ -151,7 +152,7 @@ def gclid_match_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with their session and user columns; the event's own value wins."""
-    ev = pipeline.keyed_events(spark, root, corrected=True)
+    ev = materialize(pipeline.keyed_events(spark, root, corrected=True), "keyed_events")
     return _widen(ev, build_sessions(ev, corrected=True), users.user_profiles(ev, corrected=True))
 
 

@@ -11,6 +11,7 @@ from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
 from clickwork.plans.sessions import ATTRIBUTION_CTE, TOUCH_EVENTS_CTE
+from clickwork.sources.sinks import materialize
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +113,8 @@ FROM s
 
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Views, cost-per-click, cart and combined flags per user."""
-    ev = pipeline.keyed_events(spark, root)
-    attributed = attribute(session_rollup(ev, parts=("touches",)))
+    ev = materialize(pipeline.keyed_events(spark, root), "keyed_events")
+    attributed = attribute(materialize(session_rollup(ev, parts=("touches",)), "session_touches"))
     return paths.user_segments(ev, attributed)
 
 
