@@ -111,7 +111,21 @@ CORE_PARAMS = [p for p in FLAT_PARAMS if p[2] in {
 }]
 
 
-def param_columns(spec: list[tuple[str, str, str]],
-                  params: Column | str = "event_params") -> list[Column]:
-    """One Column per (key, slot, alias) of ``spec``."""
-    return [param(key, slot, params).alias(alias) for key, slot, alias in spec]
+def param_map(params: Column | str = "event_params") -> Column:
+    """The bag as a map from key to value, the first entry of a repeated key winning.
+
+    Entries are kept only where their key first occurs (``array_position`` finds
+    the first index), NULL keys are dropped, and the rest becomes a map. Reading
+    many parameters then costs two array passes per row plus one code-generated
+    map lookup per parameter, instead of one interpreted filter per parameter.
+    """
+    bag = F.col(params) if isinstance(params, str) else params
+    keys = F.transform(bag, lambda p: p["key"])
+    firsts = F.filter(bag, lambda p, i: p["key"].isNotNull()
+                      & (F.array_position(keys, p["key"]) == i + 1))
+    return F.map_from_entries(firsts)
+
+
+def param_columns(spec: list[tuple[str, str, str]], bag_map: Column) -> list[Column]:
+    """One Column per (key, slot, alias) of ``spec``, read from :func:`param_map`."""
+    return [bag_map[F.lit(key)][slot].alias(alias) for key, slot, alias in spec]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions.keys import PROPERTY_TZ, local_date, suffix_date, url_host
-from clickwork.functions.params import FLAT_PARAMS, param_columns
+from clickwork.functions.params import FLAT_PARAMS, param_columns, param_map
 
 
 def _struct_leaves() -> list[Column]:
@@ -90,8 +90,9 @@ def flatten_events(export: DataFrame, tz: str = PROPERTY_TZ,
     becomes 0. Unused columns are pruned by the optimizer, so downstream jobs
     pay only for the parameters they read.
     """
-    promoted = param_columns(params)
-    base = export.select(
+    bagged = export.withColumn("_bag", param_map("event_params"))
+    promoted = param_columns(params, F.col("_bag"))
+    base = bagged.select(
         "user_pseudo_id", "stream_id", "event_name", "event_bundle_sequence_id",
         F.timestamp_micros("event_timestamp").alias("event_timestamp"),
         local_date("event_timestamp", tz).alias("event_date"),
