@@ -126,7 +126,7 @@ GROUP BY 1
 
 def _sessions(spark, root, corrected=False):
     ev = pipeline.keyed_events(spark, root, corrected=corrected)
-    return build_sessions(ev, corrected=corrected)
+    return build_sessions(ev, corrected=corrected, parts=("touches", "bounds"))
 
 
 def ad_performance(spark: SparkSession, root: str) -> DataFrame:
