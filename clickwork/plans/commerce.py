@@ -9,7 +9,7 @@ from clickwork.operators import ads, items, users
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
-from clickwork.plans.sessions import build_sessions, session_rollup
+from clickwork.plans.sessions import BOUNDS_CTE, TOUCH_EVENTS_CTE, build_sessions, session_rollup
 from clickwork.sources.export import read_table
 from clickwork.sources.sinks import materialize
 
@@ -150,6 +150,18 @@ def gclid_match_audit(spark: SparkSession, root: str) -> DataFrame:
     return ads.gclid_match_audit(s, ad_campaign_lookup(spark, root))
 
 
+GCLID_MATCH_AUDIT_SQL = f"""
+WITH {EXPORT_CTE}, {TOUCH_EVENTS_CTE}, {BOUNDS_CTE}, {AD_CAMPAIGN_LOOKUP_CTE},
+g AS (SELECT click_view_gclid, count(DISTINCT campaign_id) AS c FROM lookup GROUP BY 1),
+s AS (SELECT b.session_date, t.session_gclid FROM touches t
+      JOIN bounds b USING (full_session_id, primary_user_id) WHERE t.session_gclid IS NOT NULL)
+SELECT session_date, count(*) AS gclid_sessions, count(g.c) AS matched_sessions,
+       count(*) FILTER (WHERE g.c >= 2) AS multi_campaign_sessions,
+       count(*) - count(g.c) AS unmatched_sessions
+FROM s LEFT JOIN g ON s.session_gclid = g.click_view_gclid GROUP BY 1
+"""
+
+
 def wide_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with their session and user columns; the event's own value wins."""
     ev = materialize(pipeline.keyed_events(spark, root, corrected=True), "keyed_events")

@@ -197,3 +197,25 @@ SELECT event_date, count(*) AS purchase_events,
        count(DISTINCT user_pseudo_id) AS buyers
 FROM p GROUP BY 1
 """
+
+
+EXPORT_VALIDATION_SQL = f"""
+WITH {EXPORT_CTE},
+flags AS (
+  SELECT table_suffix, count(*) AS rows,
+         count(*) FILTER (WHERE user_pseudo_id IS NULL) AS no_device,
+         count(*) FILTER (WHERE NOT coalesce(len(list_filter(event_params, lambda p:
+             p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)) > 0, false)) AS no_session,
+         count(*) FILTER (WHERE event_params IS NULL) AS null_params,
+         count(*) FILTER (WHERE len(event_params) = 0) AS empty_params,
+         count(*) FILTER (WHERE len(list_distinct(list_transform(event_params, lambda p: p.key)))
+             + CASE WHEN list_count(list_transform(event_params, lambda p: p.key)) < len(event_params)
+                    THEN 1 ELSE 0 END < len(event_params)) AS repeated_keys,
+         count(*) FILTER (WHERE {_first('value', 'double_value')} IS NULL
+                            AND {_first('value', 'int_value')} IS NOT NULL) AS value_as_int
+  FROM export GROUP BY 1)
+SELECT f.table_suffix, f.rows, f.rows - d.n_distinct AS duplicate_rows, no_device, no_session,
+       null_params, empty_params, repeated_keys, value_as_int
+FROM flags f JOIN (SELECT table_suffix, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM export) d
+                   GROUP BY 1) d USING (table_suffix)
+"""

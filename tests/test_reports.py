@@ -19,6 +19,7 @@ CASES = [
     (reports.daily_sessions, reports.DAILY_SESSIONS_SQL),
     (reports.shard_arrival_audit, reports.SHARD_ARRIVAL_AUDIT_SQL),
     (reports.ecommerce_daily_revenue, reports.ECOMMERCE_DAILY_REVENUE_SQL),
+    (reports.export_validation, reports.EXPORT_VALIDATION_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (commerce.item_list_performance, commerce.ITEM_LIST_PERFORMANCE_SQL),
     (commerce.ad_campaign_lookup, commerce.AD_CAMPAIGN_LOOKUP_SQL),
     (commerce.campaign_period_stats, commerce.CAMPAIGN_PERIOD_STATS_SQL),
+    (commerce.gclid_match_audit, commerce.GCLID_MATCH_AUDIT_SQL),
 ]
 
 
