@@ -5,32 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwork.functions.keys import MICROS_PER_DAY
 from clickwork.functions.ordered import first_non_null
 
 VIEW_EVENTS = ("page_view", "screen_view")
 ORDER = ["event_micros", "event_id"]
 
 
-def page_paths(events: DataFrame, date: str | None = None) -> DataFrame:
-    """Each page or screen view with its position and neighbours in the session.
-
-    One window per session (sessions are bounded in length); lag and lead share
-    the window specification, so Spark evaluates them in one pass.
-    A neighbour whose location or title is NULL shows as ENTRANCE / EXIT too.
-    """
+def page_views(events: DataFrame, date: str | None = None) -> DataFrame:
+    """The narrow page and screen view rows that :func:`page_paths` numbers."""
     views = events.where(F.col("event_name").isin(*VIEW_EVENTS))
     if date is not None:
         views = views.where(F.col("event_date") == F.to_date(F.lit(date)))
-    w = Window.partitionBy("full_session_id").orderBy(*ORDER)
-    return views.select(
+    return views.select("event_id", "full_session_id", "primary_user_id", "event_micros",
+                        "page_location", "page_title")
+
+
+def page_paths(views: DataFrame) -> DataFrame:
+    """Each view with its position in the session and its prior and next page.
+
+    A session can be very long (a device without session ids collects all its
+    views in one), so it is not one window. Views are windowed inside
+    (session, UTC day); a per-(session, day) table holds each day's view count
+    and its first and last view, and a window over that table (bounded by the
+    session's active days) gives the offset of earlier days and the neighbours
+    across midnight. ``views`` is read twice, so pass a written table when it is
+    expensive to compute. A neighbour with a NULL location or title shows as
+    ENTRANCE / EXIT too.
+    """
+    day = F.floor(F.col("event_micros") / F.lit(MICROS_PER_DAY))
+    v = views.withColumn("_day", day)
+    page = F.struct(F.col("page_location").alias("loc"), F.col("page_title").alias("title"))
+    order = F.struct(*[F.col(c) for c in ORDER])
+    w = Window.partitionBy("full_session_id", "_day").orderBy(*ORDER)
+    local = v.select(
+        "event_id", "full_session_id", "primary_user_id", "event_micros", "page_location",
+        "page_title", "_day",
+        F.row_number().over(w).alias("_rn"),
+        F.lag(page).over(w).alias("_prev"),
+        F.lead(page).over(w).alias("_next"))
+    per_day = v.groupBy("full_session_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(page, order).alias("_first"),
+        F.max_by(page, order).alias("_last"))
+    dw = Window.partitionBy("full_session_id").orderBy("_day")
+    per_day = per_day.select(
+        "full_session_id", "_day",
+        F.coalesce(F.sum("_n").over(dw.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.lag("_last").over(dw).alias("_prev_day"),
+        F.lead("_first").over(dw).alias("_next_day"))
+    j = local.join(per_day, ["full_session_id", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    nxt = F.coalesce(F.col("_next"), F.col("_next_day"))
+    return j.select(
         "event_id", "full_session_id", "primary_user_id",
         F.col("event_micros").alias("event_timestamp"),
         "page_location", "page_title",
-        F.row_number().over(w).cast("int").alias("session_view_number"),
-        F.coalesce(F.lag("page_location").over(w), F.lit("ENTRANCE")).alias("prior_page_location"),
-        F.coalesce(F.lag("page_title").over(w), F.lit("ENTRANCE")).alias("prior_page_title"),
-        F.coalesce(F.lead("page_location").over(w), F.lit("EXIT")).alias("next_page_location"),
-        F.coalesce(F.lead("page_title").over(w), F.lit("EXIT")).alias("next_page_title"),
+        (F.col("_rn") + F.col("_offset")).cast("int").alias("session_view_number"),
+        F.coalesce(prev["loc"], F.lit("ENTRANCE")).alias("prior_page_location"),
+        F.coalesce(prev["title"], F.lit("ENTRANCE")).alias("prior_page_title"),
+        F.coalesce(nxt["loc"], F.lit("EXIT")).alias("next_page_location"),
+        F.coalesce(nxt["title"], F.lit("EXIT")).alias("next_page_title"),
     )
 
 

@@ -37,9 +37,14 @@ item_table AS (SELECT *, item_id || event_id AS item_event_id,
 FLATTEN_ITEMS_SQL = f"WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE}, {ITEMS_CTE} SELECT * FROM item_table"
 
 
+def _item_rows(spark, root):
+    """The item table, written once: attribution reads it twice."""
+    return materialize(flatten_items(spark, root), "item_rows")
+
+
 def item_attribution(spark: SparkSession, root: str) -> DataFrame:
     """List, promotion and creative fields carried forward per item and session."""
-    return items.attribute_items(flatten_items(spark, root)).select(
+    return items.attribute_items(_item_rows(spark, root)).select(
         "event_id", "item_id", "full_session_id", "event_name", "event_timestamp",
         *items.FILLED_FIELDS)
 
@@ -67,7 +72,7 @@ SELECT event_id, item_id, full_session_id, event_name, event_timestamp,
 
 def item_list_performance(spark: SparkSession, root: str) -> DataFrame:
     """Views, cart adds, purchases and revenue per attributed item list."""
-    return items.item_list_performance(items.attribute_items(flatten_items(spark, root)))
+    return items.item_list_performance(items.attribute_items(_item_rows(spark, root)))
 
 
 ITEM_LIST_PERFORMANCE_SQL = f"""
@@ -182,6 +187,5 @@ def ecommerce_events(spark: SparkSession, root: str) -> DataFrame:
     Items are unnested from the wide rows themselves, so no join on event id is
     needed; the attribution window then runs per (item, session).
     """
-    wide = wide_events(spark, root)
-    exploded = items.explode_items(wide)
+    exploded = materialize(items.explode_items(wide_events(spark, root)), "ecommerce_rows")
     return items.attribute_items(exploded, ts="event_micros")

@@ -60,7 +60,8 @@ def user_snapshots(spark: SparkSession, root: str, age_days: int = 10) -> DataFr
 
 def page_paths(spark: SparkSession, root: str) -> DataFrame:
     """Views numbered per session with prior and next pages."""
-    return paths.page_paths(pipeline.keyed_events(spark, root, with_domains=False))
+    views = paths.page_views(pipeline.keyed_events(spark, root, with_domains=False))
+    return paths.page_paths(materialize(views, "page_views"))
 
 
 PAGE_PATHS_CTE = """

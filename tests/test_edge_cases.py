@@ -138,12 +138,28 @@ def test_page_paths_sentinels(spark):
     df = spark.createDataFrame(rows, "event_id string, full_session_id string, primary_user_id string, "
                                      "event_micros bigint, page_location string, page_title string, "
                                      "event_name string")
-    out = {r.event_id: r for r in page_paths(df).collect()}
+    out = {r.event_id: r for r in page_paths(df.drop("event_name")).collect()}
     assert out["e1"].next_page_location == "EXIT" and out["e1"].prior_page_location == "ENTRANCE"
     assert out["e3"].prior_page_location == "ENTRANCE"
     assert [out[e].session_view_number for e in ("e1", "e2", "e3")] == [1, 2, 3]
 
 
+def test_page_paths_across_days(spark):
+    """Views of one long session over three days number and link across midnight."""
+    from clickwork.operators.paths import page_paths
+    day = 86_400_000_000
+    rows = [(f"e{i}", "s", "u", t, loc, None) for i, (t, loc) in enumerate(
+        [(day - 10, "A"), (day + 5, "B"), (day + 6, None), (3 * day + 1, "D"), (3 * day + 2, "E")])]
+    rows.append(("x", "other", "u", day + 7, "Z", None))
+    df = spark.createDataFrame(rows, "event_id string, full_session_id string, primary_user_id string, "
+                                     "event_micros bigint, page_location string, page_title string")
+    out = {r.event_id: r for r in page_paths(df).collect()}
+    assert [out[f"e{i}"].session_view_number for i in range(5)] == [1, 2, 3, 4, 5]
+    assert out["e0"].next_page_location == "B" and out["e1"].prior_page_location == "A"
+    assert out["e2"].next_page_location == "D" and out["e3"].prior_page_location == "ENTRANCE"
+    assert out["e4"].next_page_location == "EXIT" and out["x"].prior_page_location == "ENTRANCE"
+
+
 def test_registrable_domains(spark):
     from clickwork.operators.domains import registrable_domains
     rules = spark.createDataFrame(
