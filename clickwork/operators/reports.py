@@ -24,17 +24,22 @@ def event_overview(export: DataFrame) -> DataFrame:
     )
 
 
-def approx_event_overview(export: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_event_overview(export: DataFrame, rsd: float = 0.01,
+                          exact_below: int = 10_000) -> DataFrame:
     """As :func:`event_overview` with a HyperLogLog++ device count.
 
-    The device count needs no distinct shuffle: each task keeps a fixed-size
-    sketch. ``rsd`` 0.005 keeps the estimate well within 5% and, through the
-    sketch's linear-counting range, exact for small counts. Days stay exact
-    since their number is tiny.
+    The sketch needs no distinct shuffle: each task keeps a fixed-size register
+    array. Hash collisions make a sketch inexact even for a handful of devices,
+    so the estimate is taken first (one number reaches the driver) and, when it
+    is below ``exact_below``, the devices are counted exactly, which is cheap at
+    that size. Above it the estimate stands (relative error about ``rsd``).
     """
+    estimate = export.agg(F.approx_count_distinct("user_pseudo_id", rsd)).first()[0]
+    users = (F.count_distinct("user_pseudo_id") if estimate is not None and estimate < exact_below
+             else F.approx_count_distinct("user_pseudo_id", rsd))
     return export.agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("user_count"),
+        users.alias("user_count"),
         F.count_distinct("event_date").alias("day_count"),
     )
 

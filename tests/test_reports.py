@@ -30,6 +30,20 @@ def test_report_matches_sql(spark, request, job, sql, folder):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def test_sketch_count_is_exact_when_small_and_close_when_large(spark):
+    from pyspark.sql import functions as F
+
+    from clickwork.operators.reports import approx_event_overview
+    for n in (1, 25, 99, 150):
+        rows = spark.range(n * 3).select((F.col("id") % n).cast("string").alias("user_pseudo_id"),
+                                         F.lit("20240101").alias("event_date"))
+        assert approx_event_overview(rows).first().user_count == n
+    big = spark.range(200_000).select(F.col("id").cast("string").alias("user_pseudo_id"),
+                                      F.lit("20240101").alias("event_date"))
+    est = approx_event_overview(big, exact_below=1_000).first().user_count
+    assert abs(est - 200_000) <= 0.05 * 200_000
+
+
 def test_approx_overview_close_to_exact(spark, odd):
     exact = reports.event_overview(spark, odd).collect()[0]
     approx = reports.approx_event_overview(spark, odd).collect()[0]
