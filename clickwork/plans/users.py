@@ -131,3 +131,78 @@ SELECT primary_user_id, v AS userSegment_three_plus_pageviews, p AS userSegment_
        c AS userSegment_addedItemsToCart, v OR c AS userSegment_threePageviews_orAddsToCart
 FROM e JOIN s USING (primary_user_id)
 """
+
+
+def _param_sql(key: str) -> str:
+    return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.string_value"
+
+
+# Flat user-table inputs written over the nested export, for the SQL statement.
+_FLAT_SQL = {
+    "user_id": "user_id",
+    "analytics_storage": "privacy_info.analytics_storage",
+    "ads_storage": "privacy_info.ads_storage",
+    "uses_transient_token": "privacy_info.uses_transient_token",
+    "first_user_campaign": "lower(traffic_source.name)",
+    "first_user_medium": "lower(traffic_source.medium)",
+    "first_user_source": "lower(traffic_source.source)",
+    "user_first_touch_timestamp": "make_timestamp(user_first_touch_timestamp)",
+    "device_category": "device.category",
+    "mobile_brand_name": "device.mobile_brand_name",
+    "mobile_model_name": "device.mobile_model_name",
+    "mobile_marketing_name": "device.mobile_marketing_name",
+    "mobile_os_hardware_model": "device.mobile_os_hardware_model",
+    "operating_system": "device.operating_system",
+    "operating_system_version": "device.operating_system_version",
+    "vendor_id": "device.vendor_id",
+    "advertising_id": "device.advertising_id",
+    "device_language": "device.language",
+    "is_limited_ad_tracking": "device.is_limited_ad_tracking",
+    "browser": "device.web_info.browser",
+    "browser_version": "device.web_info.browser_version",
+    "hostname": "nullif(regexp_extract(page_location, '^.*?://([^/?#:]*)', 1), '')",
+    "city": "geo.city", "metro": "geo.metro", "region": "geo.region", "country": "geo.country",
+    "sub_continent": "geo.sub_continent", "continent": "geo.continent",
+    "app_id": "app_info.id", "app_version": "app_info.version",
+    "install_store": "app_info.install_store", "firebase_app_id": "app_info.firebase_app_id",
+    "install_source": "app_info.install_source",
+    "ltv_revenue": "user_ltv.revenue",
+}
+
+
+def _first_sql(expr: str, desc: bool = False) -> str:
+    d = " DESC" if desc else ""
+    return (f"first({expr} ORDER BY event_timestamp{d}, event_id{d} NULLS FIRST) "
+            f"FILTER (WHERE {expr} IS NOT NULL)")
+
+
+def _user_profiles_sql(corrected: bool = False) -> str:
+    cols = [f"{_first_sql(_FLAT_SQL[src])} AS {dst}" for src, dst in users.FIRST_ATTRIBUTES]
+    cols += [f"{_first_sql(_FLAT_SQL[src], desc=corrected)} AS {dst}"
+             for src, dst in users.RECENT_ATTRIBUTES]
+    cols += [
+        "min(CAST(timezone('America/New_York', make_timestamptz(user_first_touch_timestamp)) AS DATE))"
+        " AS first_session_date",
+        "max(CAST(timezone('America/New_York', make_timestamptz(event_timestamp)) AS DATE))"
+        " AS most_recent_session_date",
+        "count(*) AS total_events",
+        "count(*) FILTER (WHERE event_name_keyed IN ('page_view', 'screen_view')) AS total_views",
+        "CAST(sum(eng) AS BIGINT) AS total_engagement_time",
+        "count(*) FILTER (WHERE event_name_keyed = 'session_start') AS total_sessions",
+        "max(ga_session_number) AS lifetime_sessions",
+    ]
+    # corrected, every original scroll counts, with or without a percent
+    cols += [f"count(*) FILTER (WHERE {'event_name' if corrected and event == 'scroll' else 'event_name_keyed'}"
+             f" = '{event}') AS {col}" for col, event in users.EVENT_COUNTERS]
+    cols.append("count(*) FILTER (WHERE event_name_keyed = 'page_view' "
+                "AND regexp_matches(page_location, '/example')) AS total_example_pages_viewed")
+    cols += [f"{_first_sql(_param_sql(src))} AS {dst}" for src, dst in users.DEMANDBASE_ATTRIBUTES]
+    return (f"WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE} SELECT primary_user_id, "
+            + ",\n       ".join(cols) + "\nFROM keyed GROUP BY 1")
+
+
+# The user table, literal mode (most-recent fields take the earliest value).
+USER_PROFILES_SQL = _user_profiles_sql()
+
+# The user table, corrected mode (latest most-recent values, all scrolls counted).
+USER_PROFILES_CORRECTED_SQL = _user_profiles_sql(corrected=True)

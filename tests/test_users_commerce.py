@@ -9,6 +9,8 @@ from clickwork.plans import commerce, users
 
 CASES = [
     (users.user_activity_totals, users.USER_ACTIVITY_TOTALS_SQL),
+    (users.user_profiles, users.USER_PROFILES_SQL),
+    (users.user_profiles_corrected, users.USER_PROFILES_CORRECTED_SQL),
     (users.page_paths, users.PAGE_PATHS_SQL),
     (users.page_transitions, users.PAGE_TRANSITIONS_SQL),
     (users.session_segments, users.SESSION_SEGMENTS_SQL),
