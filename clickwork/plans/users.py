@@ -10,7 +10,7 @@ from clickwork.operators.sessions import session_rollup
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
-from clickwork.plans.sessions import ATTRIBUTION_CTE, TOUCH_EVENTS_CTE
+from clickwork.plans.sessions import ATTRIBUTION_CTE, FLAT_FIELD_SQL, TOUCH_EVENTS_CTE
 from clickwork.sources.sinks import materialize
 
 
@@ -137,39 +137,6 @@ def _param_sql(key: str) -> str:
     return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.string_value"
 
 
-# Flat user-table inputs written over the nested export, for the SQL statement.
-_FLAT_SQL = {
-    "user_id": "user_id",
-    "analytics_storage": "privacy_info.analytics_storage",
-    "ads_storage": "privacy_info.ads_storage",
-    "uses_transient_token": "privacy_info.uses_transient_token",
-    "first_user_campaign": "lower(traffic_source.name)",
-    "first_user_medium": "lower(traffic_source.medium)",
-    "first_user_source": "lower(traffic_source.source)",
-    "user_first_touch_timestamp": "make_timestamp(user_first_touch_timestamp)",
-    "device_category": "device.category",
-    "mobile_brand_name": "device.mobile_brand_name",
-    "mobile_model_name": "device.mobile_model_name",
-    "mobile_marketing_name": "device.mobile_marketing_name",
-    "mobile_os_hardware_model": "device.mobile_os_hardware_model",
-    "operating_system": "device.operating_system",
-    "operating_system_version": "device.operating_system_version",
-    "vendor_id": "device.vendor_id",
-    "advertising_id": "device.advertising_id",
-    "device_language": "device.language",
-    "is_limited_ad_tracking": "device.is_limited_ad_tracking",
-    "browser": "device.web_info.browser",
-    "browser_version": "device.web_info.browser_version",
-    "hostname": "nullif(regexp_extract(page_location, '^.*?://([^/?#:]*)', 1), '')",
-    "city": "geo.city", "metro": "geo.metro", "region": "geo.region", "country": "geo.country",
-    "sub_continent": "geo.sub_continent", "continent": "geo.continent",
-    "app_id": "app_info.id", "app_version": "app_info.version",
-    "install_store": "app_info.install_store", "firebase_app_id": "app_info.firebase_app_id",
-    "install_source": "app_info.install_source",
-    "ltv_revenue": "user_ltv.revenue",
-}
-
-
 def _first_sql(expr: str, desc: bool = False) -> str:
     d = " DESC" if desc else ""
     return (f"first({expr} ORDER BY event_timestamp{d}, event_id{d} NULLS FIRST) "
@@ -177,8 +144,8 @@ def _first_sql(expr: str, desc: bool = False) -> str:
 
 
 def _user_profiles_sql(corrected: bool = False) -> str:
-    cols = [f"{_first_sql(_FLAT_SQL[src])} AS {dst}" for src, dst in users.FIRST_ATTRIBUTES]
-    cols += [f"{_first_sql(_FLAT_SQL[src], desc=corrected)} AS {dst}"
+    cols = [f"{_first_sql(FLAT_FIELD_SQL[src])} AS {dst}" for src, dst in users.FIRST_ATTRIBUTES]
+    cols += [f"{_first_sql(FLAT_FIELD_SQL[src], desc=corrected)} AS {dst}"
              for src, dst in users.RECENT_ATTRIBUTES]
     cols += [
         "min(CAST(timezone('America/New_York', make_timestamptz(user_first_touch_timestamp)) AS DATE))"
