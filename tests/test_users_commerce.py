@@ -21,6 +21,8 @@ CASES = [
     (commerce.ad_campaign_lookup, commerce.AD_CAMPAIGN_LOOKUP_SQL),
     (commerce.campaign_period_stats, commerce.CAMPAIGN_PERIOD_STATS_SQL),
     (commerce.gclid_match_audit, commerce.GCLID_MATCH_AUDIT_SQL),
+    (commerce.ad_performance, commerce.AD_PERFORMANCE_SQL),
+    (commerce.ad_performance_corrected, commerce.AD_PERFORMANCE_CORRECTED_SQL),
 ]
 
 
