@@ -15,6 +15,7 @@ from clickwork.operators import reports
 from clickwork.operators.sessions import session_rollup
 from clickwork.plans import pipeline
 from clickwork.plans.reports import EXPORT_CTE
+from clickwork.plans.users import USER_SNAPSHOTS_CTE
 from clickwork.session import scratch_path
 from clickwork.sources.sinks import materialize
 
@@ -149,6 +150,14 @@ def propensity_cohort(spark: SparkSession, root: str) -> DataFrame:
     return pr.cohort(_snapshots(spark, root), RUN_DATE, 30)
 
 
+PROPENSITY_COHORT_SQL = f"""
+WITH {EXPORT_CTE}, {USER_SNAPSHOTS_CTE}
+SELECT * FROM snapshots
+WHERE date_diff('day', first_session_date, DATE '{RUN_DATE}') > 30
+  AND date_diff('day', first_session_date, profile_aggregation_date) = 10
+"""
+
+
 def _session_conversions(spark, root):
     ev = pipeline.keyed_events(spark, root, with_domains=False)
     return session_rollup(ev, parts=("bounds", "engagement"))

@@ -143,7 +143,7 @@ def _first_sql(expr: str, desc: bool = False) -> str:
             f"FILTER (WHERE {expr} IS NOT NULL)")
 
 
-def _user_profiles_sql(corrected: bool = False) -> str:
+def _user_profile_columns(corrected: bool = False) -> list[str]:
     cols = [f"{_first_sql(FLAT_FIELD_SQL[src])} AS {dst}" for src, dst in users.FIRST_ATTRIBUTES]
     cols += [f"{_first_sql(FLAT_FIELD_SQL[src], desc=corrected)} AS {dst}"
              for src, dst in users.RECENT_ATTRIBUTES]
@@ -164,6 +164,11 @@ def _user_profiles_sql(corrected: bool = False) -> str:
     cols.append("count(*) FILTER (WHERE event_name_keyed = 'page_view' "
                 "AND regexp_matches(page_location, '/example')) AS total_example_pages_viewed")
     cols += [f"{_first_sql(_param_sql(src))} AS {dst}" for src, dst in users.DEMANDBASE_ATTRIBUTES]
+    return cols
+
+
+def _user_profiles_sql(corrected: bool = False) -> str:
+    cols = _user_profile_columns(corrected)
     return (f"WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE} SELECT primary_user_id, "
             + ",\n       ".join(cols) + "\nFROM keyed GROUP BY 1")
 
@@ -173,3 +178,28 @@ USER_PROFILES_SQL = _user_profiles_sql()
 
 # The user table, corrected mode (latest most-recent values, all scrolls counted).
 USER_PROFILES_CORRECTED_SQL = _user_profiles_sql(corrected=True)
+
+
+_LOCAL_FIRST_TOUCH = ("CAST(timezone('America/New_York', make_timestamptz(user_first_touch_timestamp))"
+                      " AS DATE)")
+_LOCAL_EVENT_DATE = "CAST(timezone('America/New_York', make_timestamptz(event_timestamp)) AS DATE)"
+
+# Corrected user profiles over each user's events up to ten days after the first
+# session, with retention and the four segment flags.
+USER_SNAPSHOTS_CTE = f"""
+{KEYED_EVENTS_CTE},
+firsts AS (SELECT primary_user_id, min({_LOCAL_FIRST_TOUCH}) AS f FROM keyed GROUP BY 1),
+cut AS (SELECT k.* FROM keyed k JOIN firsts USING (primary_user_id)
+        WHERE {_LOCAL_EVENT_DATE} <= f + INTERVAL 10 DAY),
+prof AS (SELECT primary_user_id, {", ".join(_user_profile_columns(True))} FROM cut GROUP BY 1),
+snapshots AS (
+  SELECT *, CAST(first_session_date + INTERVAL 10 DAY AS DATE) AS profile_aggregation_date,
+         date_diff('day', first_session_date, most_recent_session_date) AS days_retained,
+         total_views > 2 AS userSegment_three_plus_pageviews,
+         total_items_viewed > 0 AS userSegment_viewedPDP,
+         total_adds_to_cart > 0 AS userSegment_addedItemToCart,
+         total_checkouts_started > 0 AS userSegment_startedCheckout
+  FROM prof)
+"""
+
+USER_SNAPSHOTS_SQL = f"WITH {EXPORT_CTE}, {USER_SNAPSHOTS_CTE} SELECT * FROM snapshots"

@@ -103,3 +103,10 @@ def test_classifier_recovers_planted_signal(spark):
     assert abs(sum(imp.values()) - 1.0) < 1e-6
     buckets = [r.probability_bucket for r in scored.select("probability_bucket").collect()]
     assert min(buckets) >= 0 and max(buckets) <= 100 and len(set(buckets)) > 1
+
+
+def test_cohort_matches_sql(spark, small):
+    from conftest import assert_same, duck
+
+    from clickwork.plans import models
+    assert_same(models.propensity_cohort(spark, small), duck(small), models.PROPENSITY_COHORT_SQL)

@@ -11,6 +11,7 @@ CASES = [
     (users.user_activity_totals, users.USER_ACTIVITY_TOTALS_SQL),
     (users.user_profiles, users.USER_PROFILES_SQL),
     (users.user_profiles_corrected, users.USER_PROFILES_CORRECTED_SQL),
+    (users.user_snapshots, users.USER_SNAPSHOTS_SQL),
     (users.page_paths, users.PAGE_PATHS_SQL),
     (users.page_transitions, users.PAGE_TRANSITIONS_SQL),
     (users.session_segments, users.SESSION_SEGMENTS_SQL),
