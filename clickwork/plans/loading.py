@@ -135,3 +135,70 @@ STREAMING_DAILY_EVENT_COUNTS_SQL = """
 SELECT event_date, event_name, count(*) AS events, count(DISTINCT user_pseudo_id) AS devices
 FROM web_events GROUP BY 1, 2
 """
+
+
+def _flatten_sql() -> str:
+    from clickwork.functions.params import FLAT_PARAMS
+    from clickwork.plans.reports import EXPORT_CTE
+    leaves = {
+        "analytics_storage": "privacy_info.analytics_storage",
+        "ads_storage": "privacy_info.ads_storage",
+        "uses_transient_token": "privacy_info.uses_transient_token",
+        "user_first_touch_timestamp": "make_timestamp(user_first_touch_timestamp)",
+        "ltv_revenue": "user_ltv.revenue", "ltv_currency": "user_ltv.currency",
+        "device_category": "device.category", "mobile_brand_name": "device.mobile_brand_name",
+        "mobile_model_name": "device.mobile_model_name",
+        "mobile_marketing_name": "device.mobile_marketing_name",
+        "mobile_os_hardware_model": "device.mobile_os_hardware_model",
+        "operating_system": "device.operating_system",
+        "operating_system_version": "device.operating_system_version",
+        "vendor_id": "device.vendor_id", "advertising_id": "device.advertising_id",
+        "device_language": "device.language", "is_limited_ad_tracking": "device.is_limited_ad_tracking",
+        "browser": "device.web_info.browser", "browser_version": "device.web_info.browser_version",
+        "city": "geo.city", "metro": "geo.metro", "region": "geo.region", "country": "geo.country",
+        "sub_continent": "geo.sub_continent", "continent": "geo.continent",
+        "app_id": "app_info.id", "app_version": "app_info.version",
+        "install_store": "app_info.install_store", "firebase_app_id": "app_info.firebase_app_id",
+        "install_source": "app_info.install_source",
+        "first_user_campaign": "lower(traffic_source.name)",
+        "first_user_medium": "lower(traffic_source.medium)",
+        "first_user_source": "lower(traffic_source.source)",
+        "platform": "platform",
+        **{f: f"ecommerce.{f}" for f in (
+            "total_item_quantity", "purchase_revenue_in_usd", "purchase_revenue", "refund_value_in_usd",
+            "refund_value", "shipping_value_in_usd", "shipping_value", "tax_value_in_usd", "tax_value",
+            "unique_items")},
+        "ecommerce_transaction_id": "ecommerce.transaction_id",
+    }
+    t = "collected_traffic_source."
+    traffic = {
+        "event_manual_campaign_id": t + "manual_campaign_id",
+        "event_manual_campaign_name": f"lower({t}manual_campaign_name)",
+        "event_manual_source": f"lower({t}manual_source)",
+        "event_manual_medium": f"lower({t}manual_medium)",
+        "event_manual_content": f"lower({t}manual_content)",
+        "event_manual_term": f"lower({t}manual_term)",
+        "event_gclid": t + "gclid", "event_dclid": t + "dclid", "event_srsltid": t + "srsltid",
+    }
+
+    def first(key, slot):
+        return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.{slot}"
+
+    params = [f"{first(k, slot)} AS {name}" for k, slot, name in FLAT_PARAMS if name != "ga_session_id"]
+    cols = (["user_pseudo_id", "stream_id", "event_name", "event_bundle_sequence_id",
+             "make_timestamp(event_timestamp) AS event_timestamp",
+             "CAST(timezone('America/New_York', make_timestamptz(event_timestamp)) AS DATE) AS event_date",
+             "event_server_timestamp_offset", "user_id"]
+            + [f"{v} AS {k}" for k, v in leaves.items()]
+            + ["is_active_user", "user_properties", "items",
+               "CAST(strptime(regexp_extract(table_suffix, '[0-9]+'), '%Y%m%d') AS DATE) AS partition_date",
+               f"coalesce({first('ga_session_id', 'int_value')}, 0) AS ga_session_id"]
+            + params + [f"{v} AS {k}" for k, v in traffic.items()]
+            + [f"nullif(regexp_extract({first('page_location', 'string_value')}, "
+               "'^.*?://([^/?#:]*)', 1), '') AS hostname"])
+    return f"WITH {EXPORT_CTE} SELECT " + ",\n  ".join(cols) + "\nFROM export"
+
+
+# The flat event table: every export row with its struct leaves, promoted
+# parameters, lower-cased traffic text, local date and host.
+FLATTEN_EVENTS_SQL = _flatten_sql()
