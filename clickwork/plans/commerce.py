@@ -90,7 +90,54 @@ FROM attributed_items GROUP BY 1
 
 def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     """The enriched event table: identity, keys, URL click ids, referring domain, numbers."""
-    return pipeline.keyed_events(spark, root)
+    return pipeline.keyed_events(spark, root).drop("event_micros")
+
+
+def _enrich_sql(with_ads: bool = False) -> str:
+    from clickwork.plans.identity import IDENTITY_CTE
+    from clickwork.plans.loading import flat_select_sql
+    from clickwork.plans.sessions import DOMAINS_CTE
+
+    def url(name):
+        return f"nullif(regexp_extract(page_location, '[?&]{name}=([^&]+)', 1), '')"
+    ads_cols = ("coalesce(l.campaign_name, f.event_manual_campaign_name) AS event_manual_campaign_name, "
+                "l.campaign_advertising_channel_type," if with_ads else "")
+    ads_join = "LEFT JOIN lookup l ON f.event_gclid = l.click_view_gclid" if with_ads else ""
+    return f"""
+WITH {EXPORT_CTE}, {IDENTITY_CTE}, {DOMAINS_CTE}, {AD_CAMPAIGN_LOOKUP_CTE},
+flat AS ({flat_select_sql()}),
+j AS (SELECT f.* EXCLUDE (engagement_time_msec{", event_manual_campaign_name" if with_ads else ""}),
+             coalesce(f.engagement_time_msec, 0) AS engagement_time_msec,
+             {ads_cols}
+             i.primary_user_id, i.shared_users,
+             md5(stream_id || user_pseudo_id || CAST(ga_session_id AS VARCHAR)) AS full_session_id,
+             md5(user_pseudo_id || CAST(ga_session_id AS VARCHAR) || event_name
+                 || CAST(epoch_us(event_timestamp) AS VARCHAR)
+                 || CAST(event_bundle_sequence_id AS VARCHAR)) AS h,
+             {url('wbraid')} AS event_wbraid, {url('gbraid')} AS event_gbraid,
+             {url('fbclid')} AS event_fbclid,
+             CASE WHEN f.event_manual_medium = 'referral' THEN d.referring_domain END AS referring_domain
+      FROM flat f JOIN ident i ON f.user_pseudo_id = i.ig_user_pseudo_id
+      LEFT JOIN domains d ON f.event_manual_source = d.source
+      {ads_join}),
+nd AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY stream_id NULLS FIRST, user_id NULLS FIRST,
+                 page_location NULLS FIRST, percent_scrolled NULLS FIRST,
+                 engagement_time_msec NULLS FIRST, event_manual_campaign_name NULLS FIRST
+                 {", campaign_advertising_channel_type NULLS FIRST" if with_ads else ""}) AS n FROM j),
+k AS (SELECT * EXCLUDE (event_name, n), CAST(n AS INTEGER) AS event_number,
+             h || '_' || CAST(n AS VARCHAR) AS event_id,
+             CASE WHEN event_name = 'scroll' THEN 'scroll_' || CAST(percent_scrolled AS VARCHAR)
+                  ELSE event_name END AS event_name
+      FROM nd)
+SELECT * EXCLUDE (h),
+       CAST(row_number() OVER (PARTITION BY full_session_id ORDER BY event_timestamp, event_id NULLS FIRST)
+            AS INTEGER) AS session_event_number,
+       CAST(row_number() OVER (PARTITION BY primary_user_id ORDER BY event_timestamp, event_id NULLS FIRST)
+            AS INTEGER) AS user_event_number
+FROM k
+"""
+
+
 
 
 def ad_campaign_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -108,10 +155,16 @@ lookup AS (SELECT DISTINCT c.campaign_id, c.click_view_gclid, lower(a.campaign_n
 
 AD_CAMPAIGN_LOOKUP_SQL = f"WITH {AD_CAMPAIGN_LOOKUP_CTE} SELECT * FROM lookup"
 
+# The enriched event table, literal scroll names.
+ENRICH_EVENTS_SQL = _enrich_sql()
+
+# The enriched event table with the click-id campaign override.
+ENRICH_EVENTS_WITH_ADS_SQL = _enrich_sql(with_ads=True)
+
 
 def enrich_events_with_ads(spark: SparkSession, root: str) -> DataFrame:
     """Enriched events whose click id overrides the campaign name and adds the channel type."""
-    return pipeline.keyed_events(spark, root, ads_lookup=ad_campaign_lookup(spark, root))
+    return pipeline.keyed_events(spark, root, ads_lookup=ad_campaign_lookup(spark, root)).drop("event_micros")
 
 
 def campaign_period_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -139,7 +139,8 @@ j AS (SELECT f.*, i.primary_user_id,
                  || CAST(event_bundle_sequence_id AS VARCHAR)) AS h
       FROM flat f JOIN ident i ON f.user_pseudo_id = i.ig_user_pseudo_id),
 nd AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY stream_id NULLS FIRST, user_id NULLS FIRST,
-                 page_location NULLS FIRST, percent_scrolled NULLS FIRST, eng NULLS FIRST) AS event_number
+                 page_location NULLS FIRST, percent_scrolled NULLS FIRST, eng NULLS FIRST,
+                 lower(collected_traffic_source.manual_campaign_name) NULLS FIRST) AS event_number
        FROM j),
 keyed AS (SELECT *, h || '_' || CAST(event_number AS VARCHAR) AS event_id,
                  CASE WHEN event_name = 'scroll' THEN 'scroll_' || CAST(percent_scrolled AS VARCHAR)

@@ -139,7 +139,6 @@ FROM web_events GROUP BY 1, 2
 
 def _flatten_sql() -> str:
     from clickwork.functions.params import FLAT_PARAMS
-    from clickwork.plans.reports import EXPORT_CTE
     leaves = {
         "analytics_storage": "privacy_info.analytics_storage",
         "ads_storage": "privacy_info.ads_storage",
@@ -196,9 +195,16 @@ def _flatten_sql() -> str:
             + params + [f"{v} AS {k}" for k, v in traffic.items()]
             + [f"nullif(regexp_extract({first('page_location', 'string_value')}, "
                "'^.*?://([^/?#:]*)', 1), '') AS hostname"])
-    return f"WITH {EXPORT_CTE} SELECT " + ",\n  ".join(cols) + "\nFROM export"
+    return "SELECT " + ",\n  ".join(cols) + "\nFROM export"
+
+
+def flat_select_sql() -> str:
+    """The flat-table SELECT over a relation named ``export``."""
+    return _flatten_sql()
 
 
 # The flat event table: every export row with its struct leaves, promoted
 # parameters, lower-cased traffic text, local date and host.
-FLATTEN_EVENTS_SQL = _flatten_sql()
+FLATTEN_EVENTS_SQL = "WITH {} {}".format(
+    "export AS (SELECT * FROM web_events UNION ALL BY NAME SELECT * FROM legacy_events)",
+    _flatten_sql())

@@ -48,3 +48,13 @@ def test_wide_and_ecommerce_rows(spark, small):
     eco = commerce.ecommerce_events(spark, small)
     n_items = ev.selectExpr("sum(greatest(coalesce(size(items), 0), 0)) AS n").collect()[0].n
     assert eco.count() == n_items
+
+
+def test_enriched_tables_match_sql(spark, small):
+    con = duck(small)
+    enriched = commerce.enrich_events(spark, small)
+    assert len(enriched.columns) == 143
+    assert_same(enriched, con, commerce.ENRICH_EVENTS_SQL)
+    with_ads = commerce.enrich_events_with_ads(spark, small)
+    assert len(with_ads.columns) == 144
+    assert_same(with_ads, con, commerce.ENRICH_EVENTS_WITH_ADS_SQL)
