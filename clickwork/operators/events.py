@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from clickwork.functions.keys import MICROS_PER_DAY, event_hash, session_key, url_click_id
 
-# Columns that break timestamp ties between exact-duplicate candidates; a hash of
-# the whole row comes last, so the numbering never depends on task order.
+# Columns that break timestamp ties between exact-duplicate candidates, then a hash
+# of the event content, so the numbering does not depend on task order.
 DUPLICATE_TIEBREAK = ("stream_id", "user_id", "page_location", "percent_scrolled",
                       "engagement_time_msec", "event_manual_campaign_name",
                       "campaign_advertising_channel_type")
+CONTENT_COLUMNS = ("page_title", "event_server_timestamp_offset", "event_params", "items",
+                   "user_properties")
 
 
 def _spread_key(key: Column, salt: Column) -> Column:
@@ -97,7 +99,10 @@ def number_events(df: DataFrame, tiebreak: tuple[str, ...] = DUPLICATE_TIEBREAK)
                              F.coalesce(u_off, F.lit(0)).alias("_u_off"))
 
     ties = [F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]
-    ties.append(F.xxhash64(*[F.col(c) for c in df.columns if c != "_day"]))
+    # last, a hash of the parts that can still differ between rows with one event hash
+    content = [F.col(c) for c in CONTENT_COLUMNS if c in df.columns]
+    if content:
+        ties.append(F.xxhash64(*content))
     dup_w = Window.partitionBy("primary_user_id", "_day", "_h").orderBy("event_micros", *ties)
     df = (df.withColumn("event_number", F.row_number().over(dup_w))
           .withColumn("event_id", F.concat("_h", F.lit("_"), F.col("event_number").cast("string"))))
