@@ -12,6 +12,7 @@ from clickwork.functions.keys import PROPERTY_TZ
 from clickwork.functions.params import FLAT_PARAMS
 from clickwork.operators import domains, events, flatten, identity
 from clickwork.sources.export import EXPORT_TABLES, read_export_tables, read_table
+from clickwork.sources.sinks import materialize
 
 
 def export(spark: SparkSession, root: str) -> DataFrame:
@@ -38,5 +39,8 @@ def keyed_events(spark: SparkSession, root: str, with_domains: bool = True,
                  ads_lookup: DataFrame | None = None, corrected: bool = False) -> DataFrame:
     """The enriched event table of a warehouse folder."""
     dom = referral_domains(spark, root) if with_domains else None
-    return events.key_events(flat_events(spark, root), stitched_identity(spark, root),
+    # written once: both the event branch and the offset branch of the numbering
+    # read it, and the written table carries size statistics for the join choice
+    ident = materialize(stitched_identity(spark, root), "stitched_identity")
+    return events.key_events(flat_events(spark, root), ident,
                              domains=dom, ads_lookup=ads_lookup, corrected=corrected)
