@@ -13,6 +13,10 @@ at least 0.75; chains of links form components.
    tokens. A set is compared with another group only if it hits that union and a member's
    size allows the similarity; only such groups are opened, and their members verified.
    Sets of one group are connected already and are never compared pair by pair.
+
+Each set also has a parity sketch of two to four bits for each token. Two sketches differ in
+no more bits than the sets do in tokens, so a pair whose sketches differ too much cannot
+link; full sets are fetched for the other pairs only.
 """
 
 from __future__ import annotations
@@ -68,6 +72,26 @@ def common_tokens(documents: DataFrame) -> np.ndarray:
     return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
 
 
+def _sketches(code: np.ndarray, text: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its tokens falls in each of 2 to 4 times as many slots."""
+    slots = 1 << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    ends = np.cumsum(slots)
+    at = (ends - slots)[text] + (code & (slots[text] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(ends[-1])) & 1).astype(bool)).tobytes()
+    return [packed[(end - size) // 8:end // 8] for end, size in zip(ends.tolist(), slots.tolist())]
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the tokens that only one of two sets has, from their sketches."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(x) != len(y):  # the longer one, folded, is the sketch with half as many slots
+        if len(x) > len(y):
+            x = x[:len(x) // 2] ^ x[len(x) // 2:]
+        else:
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def shingle_sets(documents: DataFrame) -> DataFrame:
     """doc_id, text key, n_shingles, set_id and the looked-up tokens of every document."""
     common = documents.sparkSession.sparkContext.broadcast(common_tokens(documents))
@@ -75,7 +99,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     def sign(batches):
         late = common.value
         for batch in batches:
-            size, ids, tokens, counts = [], [], [], []
+            size, ids, tokens, counts, sketches = [], [], [], [], []
             for first, last, bounds, code in _sets(batch.column("text")):
                 n = np.diff(bounds)
                 sums = np.concatenate([[0], np.cumsum(mix(code))]).astype(np.uint64)
@@ -89,65 +113,78 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
                 ids.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64)))
                 tokens.append(code[order][place < looked_up[text]])
                 counts.append(np.where(n > 0, looked_up, 0))
+                sketches += _sketches(code, text, n)
             if not size:
                 continue
             ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), batch.column("text_bytes"),
                  pa.array(np.concatenate(size)), pa.array(np.concatenate(ids).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).view(np.int64)))],
-                ["doc_id", *TEXT_KEY, "n_shingles", "set_id", "tokens"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).view(np.int64))), pa.array(sketches, pa.binary())],
+                ["doc_id", *TEXT_KEY, "n_shingles", "set_id", "tokens", "sketch"])
 
     return with_text_key(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
-        sign, "doc_id long, text_hash long, text_bytes long, n_shingles long, set_id long, tokens array<long>")
+        sign, "doc_id long, text_hash long, text_bytes long, n_shingles long, set_id long, tokens array<long>, sketch binary")
 
 
-def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets reach the similarity."""
+def _checked(pairs: DataFrame, sets: DataFrame, links) -> DataFrame:
+    """The pairs (a, b) of set ids for which ``links(bytes of a, bytes of b, size of a, size of b)`` holds."""
     def check(batches):
         for batch in batches:
-            a, b = (batch.column(k) for k in ("of_a", "of_b"))
-            keep = np.zeros(len(batch), bool)
-            for i in range(len(batch)):
-                x, y = (np.frombuffer(s[i].as_buffer(), np.uint64) for s in (a, b))
-                short, long = (x, y) if len(x) < len(y) else (y, x)
-                at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                both = int(np.count_nonzero(long[at] == short))
-                keep[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
+            keep = pa.array([links(*x) for x in zip(*(batch.column(k).to_pylist() for k in ("of_a", "of_b", "size_a", "size_b")))], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    side = lambda k: sets.select(F.col("set_id").alias(k), F.col("content").alias(f"of_{k}"), F.col("size").alias(f"size_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b", "size_a", "size_b").mapInArrow(check, "a long, b long")
+
+
+def _may_link(a: bytes, b: bytes, n: int, m: int) -> bool:
+    # 100 * both >= PERCENT * union, with union = both + difference and n + m = 2 * both + difference
+    return (100 + PERCENT) * _least_difference(a, b) <= (100 - PERCENT) * (n + m)
+
+
+def _do_link(a: bytes, b: bytes, n: int, m: int) -> bool:
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    short, long = (x, y) if n < m else (y, x)
+    at = np.minimum(np.searchsorted(long, short), len(long) - 1)
+    both = int(np.count_nonzero(long[at] == short))
+    return 100 * both >= PERCENT * (n + m - both)
+
 
-    side = lambda k: full.select(F.col("set_id").alias(k), F.col("members").alias(f"of_{k}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
+def _verified(documents: DataFrame, held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link: first by sketch, then on the full sets of what is left."""
+    likely = materialize(_checked(pairs, held.withColumnRenamed("sketch", "content"), _may_link), "likely_pairs")
+    wanted = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
+    full = materialize(_full_sets(documents, wanted.join(held.select("set_id", "size", "text.*"), "set_id")), "full_sets")
+    return materialize(_checked(likely, full, _do_link), "verified_pairs")
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, members): the sorted tokens of each wanted set, from one text that has it."""
+    """(set_id, size, content): the sorted tokens of each wanted set, from one text that has it."""
     def members(batches):
         for batch in batches:
             out = [code[lo:hi].tobytes() for *_, bounds, code in _sets(batch.column("text"))
                    for lo, hi in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(out, pa.binary())], ["set_id", "members"])
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("size"), pa.array(out, pa.binary())], ["set_id", "size", "content"])
 
-    return distinct_texts(documents).join(wanted, TEXT_KEY).select("set_id", "text") \
-        .mapInArrow(members, "set_id long, members binary")
+    return distinct_texts(documents).join(wanted, TEXT_KEY).select("set_id", "size", "text") \
+        .mapInArrow(members, "set_id long, size long, content binary")
 
 
 def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for every shingle set that links to another one."""
     single = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("tokens").alias("tokens"), F.first("n_shingles").alias("size"),
+        F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size"),
         F.min(F.struct(*TEXT_KEY)).alias("text"))
     held = materialize(single, "shingle_sets")
     rows = held.select("set_id", "size", F.explode("tokens").alias("token"))
     shared = rows.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1").drop("n")
     rows = materialize(rows.join(shared, "token"), "shared_tokens")
-    wanted = rows.select("set_id").distinct().join(held.select("set_id", "text.*"), "set_id")
-    full = materialize(_full_sets(documents, wanted), "full_sets")
 
     # groups: each set with the hub that it shares most tokens with
     best = rows.where("hub != set_id").groupBy("set_id", "hub").count() \
         .groupBy("set_id").agg(F.max(F.struct("count", "hub")).hub.alias("b"))
-    links = materialize(_verified(best.select(F.col("set_id").alias("a"), "b"), full), "group_links")
+    links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b"))
     groups = connected_components(links)
     rows = rows.drop("hub").join(groups.select(F.col("node").alias("set_id"), F.col("root")), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
@@ -162,8 +199,7 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     opened = hits.select("token", F.col("set_id").alias("a"), "size", "root")
     member = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"))
     pairs = opened.join(member, ["token", "root"]).where(fits("other", "other")).select("a", "b").distinct()
-    more = _verified(pairs, full)
-    return connected_components(links.union(more))
+    return connected_components(links.union(_verified(documents, held, pairs)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -177,7 +213,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     sets = materialize(shingle_sets(documents), "signatures")
     roots = linked_sets(documents, sets)
-    sets = sets.drop("tokens").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    sets = sets.drop("tokens", "sketch").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     least = sets.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return sets.join(least, "root", "left").select(
