@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 
 from clickwork.session import scratch_path
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage: later stages (and retries after a lost executor) start from
-    the written table instead of recomputing the whole plan.
+    the written table instead of recomputing the whole plan. The shuffle files behind
+    it are of no further use, so Spark drops them as soon as the table is written. The
+    tables themselves stay until the owner of the checkpoint folder clears it.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, target: str, partition_col: str = "event_date",
