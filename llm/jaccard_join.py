@@ -38,7 +38,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A token is common if at least one document in so many holds it. There are at most
 #: COMMON_SHARE * (mean set size) such tokens, whatever the number of documents.
-COMMON_SHARE = 2000
+COMMON_SHARE = 5000
+DOCUMENTS_PER_TASK = 20_000
 
 
 def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -56,18 +57,21 @@ def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 def common_tokens(documents: DataFrame) -> np.ndarray:
     """Sorted hashes of the tokens that many documents hold.
 
-    Each Arrow batch reports its tokens held by three documents or more; Spark adds the
-    reports up. The tokens only set the order of look-ups, so a token near the limit may
-    fall on either side without changing any result.
+    Each task reads some DOCUMENTS_PER_TASK documents and reports the tokens that two or more
+    of them hold; Spark adds the reports up. The tokens only set the order of look-ups, so a
+    token near the limit may fall on either side without changing any result.
     """
     def count(batches):
-        for batch in batches:
-            codes = [tokens for *_, tokens in _sets(batch.column(0))]
-            code, n = np.unique(np.concatenate(codes or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code[n > 2].view(np.int64)), pa.array(n[n > 2])], ["token", "n"])
-
-    least = max(10, documents.count() // COMMON_SHARE)
-    rows = documents.select("text").mapInArrow(count, "token long, n long").groupBy("token") \
+        codes = [tokens for batch in batches for *_, tokens in _sets(batch.column(0))]
+        code, n = np.unique(np.concatenate(codes or [np.zeros(0, np.uint64)]), return_counts=True)
+        for at in range(0, len(code), 1 << 20):
+            part = slice(at, at + (1 << 20))
+            again = n[part] > 1
+            yield pa.RecordBatch.from_arrays([pa.array(code[part][again].view(np.int64)), pa.array(n[part][again])], ["token", "n"])
+
+    total = documents.count()
+    least = max(10, total // COMMON_SHARE)
+    rows = documents.select("text").coalesce(-(-total // DOCUMENTS_PER_TASK) or 1).mapInArrow(count, "token long, n long").groupBy("token") \
         .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("token").toPandas()
     return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
 
