@@ -7,8 +7,8 @@ at least 0.75; chains of links form components.
    first in a fixed order are looked up: as many as a partner may miss, plus one. Two
    linked sets share at least one of these. Tokens that a large share of all documents
    hold come last in the order, so a common passage brings nobody together.
-2. Similar sets are partitioned into groups around a hub, the set with which they share
-   most looked-up tokens; every membership is verified on the full sets.
+2. Similar sets are partitioned into groups around hubs, sets with which they share most
+   looked-up tokens; every membership is verified on the full sets.
 3. The token-group matrix holds, for each group, the union of its members' looked-up
    tokens. A set is compared with another group only if it hits that union and a member's
    size allows the similarity; only such groups are opened, and their members verified.
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.sources.sinks import materialize
@@ -40,6 +40,8 @@ PERCENT = 75
 #: COMMON_SHARE * (mean set size) such tokens, whatever the number of documents.
 COMMON_SHARE = 5000
 DOCUMENTS_PER_TASK = 20_000
+#: Hubs drawn for each token; more join more of a loose group before its sets are compared.
+HUBS = 6
 
 
 def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -182,30 +184,44 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
         F.min(F.struct(*TEXT_KEY)).alias("text"))
     held = materialize(single, "shingle_sets")
     rows = held.select("set_id", "size", F.explode("tokens").alias("token"))
-    shared = rows.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1").drop("n")
+    firsts = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("h"), F.col("set_id").alias("hub"))).hub for k in range(HUBS)))
+    shared = rows.groupBy("token").agg(F.count("*").alias("n"), firsts.alias("hubs")).where("n > 1").drop("n")
     rows = materialize(rows.join(shared, "token"), "shared_tokens")
 
-    # groups: each set with the hub that it shares most tokens with
-    best = rows.where("hub != set_id").groupBy("set_id", "hub").count() \
-        .groupBy("set_id").agg(F.max(F.struct("count", "hub")).hub.alias("b"))
-    links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b"))
-    groups = connected_components(links)
-    rows = rows.drop("hub").join(groups.select(F.col("node").alias("set_id"), F.col("root")), "set_id", "left") \
-        .withColumn("root", F.coalesce("root", "set_id"))
+    # groups: each set with the hubs that it shares most tokens with, a few drawn for each token
+    drawn = rows.select("set_id", F.posexplode("hubs").alias("draw", "hub")).where("hub != set_id")
+    best = drawn.groupBy("set_id", "draw", "hub").count().groupBy("set_id", "draw").agg(F.max(F.struct("count", "hub")).hub.alias("b"))
+    links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b").distinct())
 
-    # the matrix: tokens by group, for tokens that more than one group holds
-    rows = materialize(rows.join(rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                                 .where("low != high"), "token"), "group_tokens")
-    matrix = rows.groupBy("token", "root").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    fits = lambda low, high: (F.col("size") * PERCENT <= F.col(high) * 100) & (F.col(low) * PERCENT <= F.col("size") * 100)
-    hits = rows.select("token", "set_id", "size", F.col("root").alias("own")).join(matrix, "token") \
-        .where((F.col("own") > F.col("root")) & fits("least", "most"))
-    opened = hits.select("token", F.col("set_id").alias("a"), "size", "root")
-    member = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"))
-    pairs = opened.join(member, ["token", "root"]).where(fits("other", "other")).select("a", "b").distinct()
+    # other groups are opened where the matrix allows a link
+    rows = _grouped(rows.drop("hubs"), links)
+    members = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"))
+    pairs = _qualifying(rows).join(members, ["token", "root"]).where(_sizes_fit("other", "other")).select("a", "b").distinct()
     return connected_components(links.union(_verified(documents, held, pairs)))
 
 
+def _sizes_fit(least: str, most: str) -> Column:
+    return (F.col("size") * PERCENT <= F.col(most) * 100) & (F.col(least) * PERCENT <= F.col("size") * 100)
+
+
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The looked-up tokens with each set's group and its size, where more than one group holds the token."""
+    groups = connected_components(links)
+    sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
+    rows = rows.join(groups.join(sizes, "root").withColumnRenamed("node", "set_id"), "set_id", "left") \
+        .withColumns({"root": F.coalesce("root", "set_id"), "group_size": F.coalesce("group_size", F.lit(1))})
+    spread = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return materialize(rows.join(spread.select("token"), "token"), "group_tokens")
+
+
+def _qualifying(rows: DataFrame) -> DataFrame:
+    """(token, a, size, root): sets and the larger groups whose matrix row, one for each token and group, they hit."""
+    matrix = rows.groupBy("token", "root", "group_size").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    asking = rows.select("token", F.col("set_id").alias("a"), "size", F.struct("group_size", "root").alias("own"))
+    return asking.join(matrix, "token").where((F.col("own") < F.struct("group_size", "root")) & _sizes_fit("least", "most")) \
+        .select("token", "a", "size", "root")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Each document's number of shingles and its component.
 
