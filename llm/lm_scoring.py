@@ -218,7 +218,7 @@ def scored(documents: DataFrame, training: DataFrame, columns: list[str]) -> Dat
                 total = np.add.reduceat(string_scores(model, distinct)[which], bounds[:-1])
                 at = np.minimum(np.searchsorted(known, found.code), max(len(known) - 1, 0))
                 hit = known[at] == found.code if len(known) else np.zeros(len(at), bool)
-                sums = np.bincount(found.text[hit], logs[at[hit]], texts)
+                sums = np.bincount(found.text[hit], logs[at[hit]], texts).astype(float)
                 rare = np.flatnonzero(~hit)
                 ends = np.searchsorted(rare, found.bounds).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -42,7 +42,7 @@ def allocated(ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
     ``start``: a token belongs to the section of its first byte. ``most``: to the section
     that holds most of its bytes, the earlier one if two hold as many.
     """
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
     own = np.searchsorted(bounds, starts, "right") - 1
     if rule == "most":
         last = np.searchsorted(bounds, ends, "left") - 1
