@@ -65,13 +65,14 @@ def regex_group(s: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def url_click_id(location: Column | str, name: str) -> Column:
-    """Value of ``name=`` right after ``?`` or ``&``, up to the next ``&``.
+    """Value of the first ``name=`` right after ``?`` or ``&``, up to the next ``&``.
 
     Not URL-decoded; a ``#fragment`` stays in the value. NULL if absent or empty.
     """
-    return regex_group(location, rf"[?&]{name}=([^&]+)")
+    return regex_group(location, rf"[?&]{name}=([^&]*)")
 
 
 def url_host(location: Column | str) -> Column:
-    """Text after the first ``://`` up to the first ``/``, ``?``, ``#`` or ``:``."""
-    return regex_group(location, r"^.*?://([^/?#:]*)")
+    """Text after the first ``://`` up to the first ``/``, ``?``, ``#`` or ``:``; NULL without a ``://``."""
+    text = _c(location)
+    return F.when(F.contains(text, F.lit("://")), F.regexp_extract(text, r"^.*?://([^/?#:]*)", 1))

@@ -42,22 +42,21 @@ def _yule_walker(r: np.ndarray, p: int) -> tuple[np.ndarray, float]:
     return phi, max(var, 1e-12)
 
 
-def fit_one(values: np.ndarray, dates: pd.DatetimeIndex, window: int = 91) -> dict:
-    """Fit trend + weekday + AR(p) to one gap-filled daily series."""
+def fit_one(values: np.ndarray, dates: pd.DatetimeIndex) -> dict:
+    """Fit trend + weekday + AR(p) to every day of one gap-filled daily series."""
     n = len(values)
-    start = max(0, n - window)
-    y = values[start:].astype(float)
-    t = np.arange(start, n, dtype=float)
-    dow = np.asarray(dates[start:].dayofweek)
+    y = values.astype(float)
+    t = np.arange(n, dtype=float)
+    dow = np.asarray(dates.dayofweek)
     design = np.column_stack([np.ones_like(t), t] + [(dow == d).astype(float) for d in range(1, 7)])
     coef, *_ = np.linalg.lstsq(design, y, rcond=None)
     resid = y - design @ coef
     best = None
     for p in (0, 1, 2):
-        if len(resid) <= p + 2:
+        if p and len(resid) <= p + 2:
             continue
         phi, var = _yule_walker(resid, p)
-        aic = len(resid) * np.log(var) + 2 * (p + 8)
+        aic = len(resid) * np.log(max(var, 1e-12)) + 2 * (p + 8)
         if best is None or aic < best[2]:
             best = (phi, var, aic, p)
     phi, var, aic, p = best
@@ -89,7 +88,7 @@ def _fit_group(keys: list[str], time_col: str, value_col: str, min_days: int,
 
 
 def fit_forecast(series: DataFrame, keys: list[str], time_col: str, value_col: str,
-                 min_days: int = 14, until: str | None = None) -> DataFrame:
+                 min_days: int = 1, until: str | None = None) -> DataFrame:
     """One coefficient row per series; series shorter than ``min_days`` get none.
 
     With ``until``, training stops at that date and every series is filled with

@@ -96,10 +96,10 @@ def user_segments(events: DataFrame, attributed_sessions: DataFrame) -> DataFram
     name = F.col("event_name")
     from_events = events.groupBy("primary_user_id").agg(
         (F.count_if(name.isin(*VIEW_EVENTS)) > 2).alias("userSegment_three_plus_pageviews"),
-        F.bool_or(name == "add_to_cart").alias("userSegment_addedItemsToCart"))
+        F.bool_or(F.coalesce(name == "add_to_cart", F.lit(False))).alias("userSegment_addedItemsToCart"))
     medium = F.col("last_non_direct_attribution")["session_manual_medium"]
     from_sessions = attributed_sessions.groupBy("primary_user_id").agg(
-        F.bool_or(medium == "cpc").alias("userSegment_visitedFromCPC"))
+        F.bool_or(F.coalesce(medium == "cpc", F.lit(False))).alias("userSegment_visitedFromCPC"))
     both = from_events.join(from_sessions, "primary_user_id")
     return both.select(
         "primary_user_id", "userSegment_three_plus_pageviews", "userSegment_visitedFromCPC",

@@ -24,22 +24,15 @@ def event_overview(export: DataFrame) -> DataFrame:
     )
 
 
-def approx_event_overview(export: DataFrame, rsd: float = 0.01,
-                          exact_below: int = 10_000) -> DataFrame:
-    """As :func:`event_overview` with a HyperLogLog++ device count.
-
-    The sketch needs no distinct shuffle: each task keeps a fixed-size register
-    array. Hash collisions make a sketch inexact even for a handful of devices,
-    so the estimate is taken first (one number reaches the driver) and, when it
-    is below ``exact_below``, the devices are counted exactly, which is cheap at
-    that size. Above it the estimate stands (relative error about ``rsd``).
+def approx_event_overview(export: DataFrame) -> DataFrame:
+    """As :func:`event_overview` with the devices counted by a sketch of fixed size.
+
+    The sketch keeps the smallest hashes, so it needs no distinct shuffle, is exact
+    while the devices fit in it and within about one percent beyond that.
     """
-    estimate = export.agg(F.approx_count_distinct("user_pseudo_id", rsd)).first()[0]
-    users = (F.count_distinct("user_pseudo_id") if estimate is not None and estimate < exact_below
-             else F.approx_count_distinct("user_pseudo_id", rsd))
     return export.agg(
         F.count(F.lit(1)).alias("event_count"),
-        users.alias("user_count"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_pseudo_id", F.lit(14))).alias("user_count"),
         F.count_distinct("event_date").alias("day_count"),
     )
 

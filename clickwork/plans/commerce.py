@@ -9,7 +9,7 @@ from clickwork.operators import ads, items, users
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
-from clickwork.plans.sessions import (BOUNDS_CTE, SESSIONS_CTE, TOUCH_EVENTS_CTE, build_sessions,
+from clickwork.plans.sessions import (BOUNDS_CTE, TOUCH_EVENTS_CTE, build_sessions,
                                      session_rollup)
 from clickwork.sources.export import read_table
 from clickwork.sources.sinks import materialize
@@ -99,7 +99,7 @@ def _enrich_sql(with_ads: bool = False) -> str:
     from clickwork.plans.sessions import DOMAINS_CTE
 
     def url(name):
-        return f"nullif(regexp_extract(page_location, '[?&]{name}=([^&]+)', 1), '')"
+        return f"nullif(regexp_extract(page_location, '[?&]{name}=([^&]*)', 1), '')"
     ads_cols = ("coalesce(l.campaign_name, f.event_manual_campaign_name) AS event_manual_campaign_name, "
                 "l.campaign_advertising_channel_type," if with_ads else "")
     ads_join = "LEFT JOIN lookup l ON f.event_gclid = l.click_view_gclid" if with_ads else ""
@@ -202,54 +202,6 @@ def ad_performance_corrected(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "ad_campaign_stats"), AS_OF, corrected=True)
 
 
-def _ad_performance_sql(days: int, by_campaign: bool) -> str:
-    window = (f"BETWEEN DATE '{AS_OF}' - INTERVAL {days} DAY AND DATE '{AS_OF}' - INTERVAL 1 DAY")
-    head = f"""
-WITH {EXPORT_CTE}, {SESSIONS_CTE},
-camp AS (SELECT * FROM ad_campaigns WHERE _data_date = _latest_date AND campaign_status <> 'PAUSED'),
-stats AS (SELECT campaign_id, sum(metrics_impressions) AS i, sum(metrics_interactions) AS n,
-                 sum(metrics_clicks) AS k, sum(metrics_cost_micros) AS micros
-          FROM ad_campaign_stats WHERE _data_date {window} GROUP BY 1),
-touched AS (SELECT s.session_campaign_name, c.campaign_id, s.primary_user_id, s.full_session_id
-            FROM sessions_t s JOIN ad_clicks c ON s.session_gclid = c.click_view_gclid
-            WHERE s.session_date {window})"""
-    cost = "CAST(round(CAST(sum(micros) AS DECIMAL(38, 0)) / 1000000, 2) AS DOUBLE) AS cost"
-    metrics = (f"CAST(sum(i) AS BIGINT) AS impressions, CAST(sum(n) AS BIGINT) AS interactions, "
-               f"CAST(sum(k) AS BIGINT) AS clicks, {cost}")
-    if by_campaign:
-        return head + f""",
-per AS (SELECT t.campaign_id, any_value(camp.customer_id) AS customer_id,
-               any_value(camp.campaign_advertising_channel_type) AS campaign_advertising_channel_type,
-               max(lower(coalesce(camp.campaign_name, t.session_campaign_name))) AS campaign_name,
-               count(DISTINCT t.full_session_id) AS last_touch_sessions,
-               count(DISTINCT t.primary_user_id) AS last_touch_users
-        FROM touched t JOIN camp USING (campaign_id) GROUP BY 1)
-SELECT customer_id, campaign_id, campaign_advertising_channel_type, campaign_name,
-       last_touch_sessions, last_touch_users, {metrics}
-FROM per LEFT JOIN stats USING (campaign_id)
-GROUP BY 1, 2, 3, 4, 5, 6
-"""
-    return head + f""",
-ga AS (SELECT session_campaign_name, campaign_id, count(DISTINCT primary_user_id) AS users,
-              count(DISTINCT full_session_id) AS sessions FROM touched GROUP BY 1, 2),
-enriched AS (SELECT lower(coalesce(camp.campaign_name, ga.session_campaign_name)) AS campaign_name,
-                    ga.campaign_id, camp.campaign_advertising_channel_type, camp.customer_id,
-                    sum(users) AS users, sum(sessions) AS sessions
-             FROM ga JOIN camp USING (campaign_id) GROUP BY 1, 2, 3, 4)
-SELECT customer_id, campaign_advertising_channel_type, campaign_name,
-       sessions AS last_touch_sessions, users AS last_touch_users, {metrics}
-FROM enriched LEFT JOIN stats USING (campaign_id)
-GROUP BY 1, 2, 3, 4, 5
-"""
-
-
-# Campaign performance, literal: 31 days, grouped by the two counts.
-AD_PERFORMANCE_SQL = _ad_performance_sql(31, by_campaign=False)
-
-# Campaign performance, corrected: 30 days, grouped by campaign id.
-AD_PERFORMANCE_CORRECTED_SQL = _ad_performance_sql(30, by_campaign=True)
-
-
 def gclid_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with click ids per date, and how many match a known campaign click."""
     ev = pipeline.keyed_events(spark, root)

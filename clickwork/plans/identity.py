@@ -180,9 +180,9 @@ ENRICH_PAGE_URLS_SQL = f"""
 WITH {EXPORT_CTE},
 l AS (SELECT DISTINCT {_first('page_location', 'string_value')} AS page_location FROM export)
 SELECT page_location,
-       nullif(regexp_extract(page_location, '^.*?://([^/?#:]*)', 1), '') AS hostname,
-       nullif(regexp_extract(page_location, '[?&]wbraid=([^&]+)', 1), '') AS event_wbraid,
-       nullif(regexp_extract(page_location, '[?&]gbraid=([^&]+)', 1), '') AS event_gbraid,
-       nullif(regexp_extract(page_location, '[?&]fbclid=([^&]+)', 1), '') AS event_fbclid
+       CASE WHEN contains(page_location, '://') THEN regexp_extract(page_location, '^.*?://([^/?#:]*)', 1) END AS hostname,
+       nullif(regexp_extract(page_location, '[?&]wbraid=([^&]*)', 1), '') AS event_wbraid,
+       nullif(regexp_extract(page_location, '[?&]gbraid=([^&]*)', 1), '') AS event_gbraid,
+       nullif(regexp_extract(page_location, '[?&]fbclid=([^&]*)', 1), '') AS event_fbclid
 FROM l WHERE page_location IS NOT NULL
 """

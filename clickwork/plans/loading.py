@@ -63,31 +63,50 @@ WHERE user_pseudo_id IS NULL
 """
 
 
-def refresh_checkpoint(spark: SparkSession, target: str, as_of: str, days: int = 4) -> dt.date | None:
-    """The earlier of ``as_of - days`` and the target's greatest event date; None if empty.
-
-    Reads only the partition column (directory names), one row to the driver.
-    """
+def _finished_load(spark: SparkSession, target: str) -> tuple[int, list[dt.date]] | None:
+    """Number and dates of the last load that finished; None if none did."""
     try:
-        latest = spark.read.parquet(target).agg(F.max("event_date").alias("d")).collect()[0]["d"]
-    except AnalysisException:
+        loads = spark.read.parquet(f"{target}.loads")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    if latest is None:
+    last = loads.groupBy("load").agg(F.array_sort(F.collect_set("event_date")).alias("dates")).orderBy(F.desc("load")).first()
+    return (last["load"], last["dates"]) if last else None
+
+
+def loaded_events(spark: SparkSession, target: str) -> DataFrame:
+    """The flat event table as of its last finished load.
+
+    Partitions that a later load found no rows for any more are left out, and so is
+    what a stopped load has written for dates that were not there before.
+    """
+    load = _finished_load(spark, target)
+    rows = spark.read.parquet(target)
+    return rows.where(F.col("event_date").isin(load[1]) if load and load[1] else F.lit(False))
+
+
+def refresh_checkpoint(spark: SparkSession, target: str, as_of: str, days: int = 4) -> dt.date | None:
+    """The earlier of ``as_of - days`` and the target's greatest event date; None if no load finished."""
+    load = _finished_load(spark, target)
+    if load is None or not load[1]:
         return None
-    return min(dt.date.fromisoformat(as_of) - dt.timedelta(days=days), latest)
+    return min(dt.date.fromisoformat(as_of) - dt.timedelta(days=days), load[1][-1])
 
 
 def refresh_flat_events(export: DataFrame, target: str, as_of: str, days: int = 4,
                         tz: str = PROPERTY_TZ) -> dt.date | None:
-    """Rebuild every local date from the checkpoint on; full load when the target is empty.
+    """Rebuild every local date from the checkpoint on; full load when none has finished.
 
     Shards are read from one day before the checkpoint (a late local date can sit
     in the next shard), rows are kept from the checkpoint date on, and only the
     partitions present in the new rows are overwritten (dynamic partition
-    overwrite), so earlier partitions stay and a rerun or a restart after a stop
-    rewrites the same partitions with the same rows. Returns the checkpoint.
+    overwrite). The dates that now hold rows are then listed beside the table;
+    a load counts once its list is written, so a stopped run is done again in full.
+    Returns the checkpoint. Read the table with :func:`loaded_events`.
     """
     spark = export.sparkSession
+    before = _finished_load(spark, target)
     c = refresh_checkpoint(spark, target, as_of, days)
     rows = export
     if c is not None:
@@ -98,6 +117,10 @@ def refresh_flat_events(export: DataFrame, target: str, as_of: str, days: int =
         flat = flat.where(F.col("event_date") >= F.lit(c))
     (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(target))
+    dates = flat.select("event_date").distinct()
+    if c is not None:
+        dates = dates.union(spark.createDataFrame([(d,) for d in before[1] if d < c], "event_date date"))
+    dates.withColumn("load", F.lit(before[0] + 1 if before else 1)).coalesce(1).write.mode("append").parquet(f"{target}.loads")
     return c
 
 
@@ -105,14 +128,19 @@ REFRESH_COLUMNS = ["event_date", "partition_date", "event_timestamp", "event_nam
                    "ga_session_id", "page_location"]
 
 
+def _stream_path(root: str, table: str) -> str:
+    """A pattern that matches one table, be it a single file or a folder of part files."""
+    return os.path.join(root, f"{{{table}}}.parquet")
+
+
 def streaming_flat_events(spark: SparkSession, root: str) -> DataFrame:
     """Flatten the export as a stream into a partitioned table; read the table back."""
     from clickwork.streaming.jobs import stream_flat_events
     target = scratch_path(spark, "stream_flat_events")
     checkpoint = scratch_path(spark, "stream_flat_events_ckpt")
     for table in pipeline.EXPORT_TABLES:
-        q = stream_flat_events(spark, root, os.path.join(target, table),
-                               os.path.join(checkpoint, table), file_glob=f"{table}.parquet")
+        q = stream_flat_events(spark, _stream_path(root, table), os.path.join(target, table),
+                               os.path.join(checkpoint, table))
         q.awaitTermination()
     parts = [spark.read.parquet(os.path.join(target, t)) for t in pipeline.EXPORT_TABLES]
     out = parts[0]
@@ -126,8 +154,7 @@ def streaming_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     from clickwork.streaming.jobs import daily_event_counts, stream_daily_event_counts
     state = scratch_path(spark, "daily_counts_state")
     checkpoint = scratch_path(spark, "daily_counts_ckpt")
-    stream_daily_event_counts(spark, root, state, checkpoint,
-                              file_glob="web_events.parquet").awaitTermination()
+    stream_daily_event_counts(spark, _stream_path(root, "web_events"), state, checkpoint).awaitTermination()
     return daily_event_counts(spark, state)
 
 
@@ -193,8 +220,8 @@ def _flatten_sql() -> str:
                "CAST(strptime(regexp_extract(table_suffix, '[0-9]+'), '%Y%m%d') AS DATE) AS partition_date",
                f"coalesce({first('ga_session_id', 'int_value')}, 0) AS ga_session_id"]
             + params + [f"{v} AS {k}" for k, v in traffic.items()]
-            + [f"nullif(regexp_extract({first('page_location', 'string_value')}, "
-               "'^.*?://([^/?#:]*)', 1), '') AS hostname"])
+            + ["CASE WHEN contains(page_location, '://') THEN regexp_extract(page_location, "
+               "'^.*?://([^/?#:]*)', 1) END AS hostname"])
     return "SELECT " + ",\n  ".join(cols) + "\nFROM export"
 
 

@@ -54,7 +54,7 @@ def forecast_daily_users(spark: SparkSession, root: str, confidence_level: float
 def forecast_sessions_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Daily sessions per platform, each platform its own series."""
     series = _daily_sessions(spark, root, ("platform",))
-    model = fc.fit_forecast(series, ["platform"], "date", "sessions", until=TRAIN_UNTIL)
+    model = fc.fit_forecast(series, ["platform"], "date", "sessions", min_days=14, until=TRAIN_UNTIL)
     return fc.forecast(materialize(model, "forecast_platform_model"), ["platform"], 30, 0.8)
 
 
@@ -83,7 +83,7 @@ lab AS (SELECT user_pseudo_id, bool_or(event_name = 'purchase') AS label
         FROM export WHERE table_suffix >= '{CUTOFF}' GROUP BY 1)
 SELECT o.user_pseudo_id, events, item_views, adds_to_cart, checkout_starts,
        coalesce(l.label, false) AS label
-FROM obs o LEFT JOIN lab l ON o.user_pseudo_id IS NOT DISTINCT FROM l.user_pseudo_id
+FROM obs o LEFT JOIN lab l ON o.user_pseudo_id = l.user_pseudo_id
 WHERE NOT bought
 """
 

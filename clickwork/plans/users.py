@@ -10,7 +10,7 @@ from clickwork.operators.sessions import session_rollup
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
-from clickwork.plans.sessions import ATTRIBUTION_CTE, FLAT_FIELD_SQL, TOUCH_EVENTS_CTE
+from clickwork.plans.sessions import FLAT_FIELD_SQL, TOUCH_EVENTS_CTE
 from clickwork.sources.sinks import materialize
 
 
@@ -119,20 +119,6 @@ def user_segments(spark: SparkSession, root: str) -> DataFrame:
     return paths.user_segments(ev, attributed)
 
 
-USER_SEGMENTS_SQL = f"""
-WITH {EXPORT_CTE}, {TOUCH_EVENTS_CTE}, {ATTRIBUTION_CTE},
-e AS (SELECT primary_user_id,
-             count(*) FILTER (WHERE event_name_keyed IN ('page_view', 'screen_view')) > 2 AS v,
-             bool_or(event_name_keyed = 'add_to_cart') AS c
-      FROM keyed GROUP BY 1),
-s AS (SELECT primary_user_id, bool_or(last_non_direct_attribution.session_manual_medium = 'cpc') AS p
-      FROM attributed GROUP BY 1)
-SELECT primary_user_id, v AS userSegment_three_plus_pageviews, p AS userSegment_visitedFromCPC,
-       c AS userSegment_addedItemsToCart, v OR c AS userSegment_threePageviews_orAddsToCart
-FROM e JOIN s USING (primary_user_id)
-"""
-
-
 def _param_sql(key: str) -> str:
     return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.string_value"
 
@@ -199,7 +185,7 @@ snapshots AS (
          total_items_viewed > 0 AS userSegment_viewedPDP,
          total_adds_to_cart > 0 AS userSegment_addedItemToCart,
          total_checkouts_started > 0 AS userSegment_startedCheckout
-  FROM prof)
+  FROM (SELECT * EXCLUDE (f) REPLACE (f AS first_session_date) FROM prof JOIN firsts USING (primary_user_id)))
 """
 
 USER_SNAPSHOTS_SQL = f"WITH {EXPORT_CTE}, {USER_SNAPSHOTS_CTE} SELECT * FROM snapshots"

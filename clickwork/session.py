@@ -35,7 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it. Only when it is unset
     (local runs, tests) is a fresh local folder created and recorded in the
-    session so that every later call agrees.
+    session so that every later call agrees; on a cluster, whose executors do not
+    share a local folder, a missing setting is an error.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickwork-ckpt-"))
     return sc.getCheckpointDir()
 

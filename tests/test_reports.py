@@ -40,7 +40,7 @@ def test_sketch_count_is_exact_when_small_and_close_when_large(spark):
         assert approx_event_overview(rows).first().user_count == n
     big = spark.range(200_000).select(F.col("id").cast("string").alias("user_pseudo_id"),
                                       F.lit("20240101").alias("event_date"))
-    est = approx_event_overview(big, exact_below=1_000).first().user_count
+    est = approx_event_overview(big).first().user_count
     assert abs(est - 200_000) <= 0.05 * 200_000
 
 

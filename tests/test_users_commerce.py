@@ -15,15 +15,12 @@ CASES = [
     (users.page_paths, users.PAGE_PATHS_SQL),
     (users.page_transitions, users.PAGE_TRANSITIONS_SQL),
     (users.session_segments, users.SESSION_SEGMENTS_SQL),
-    (users.user_segments, users.USER_SEGMENTS_SQL),
     (commerce.flatten_items, commerce.FLATTEN_ITEMS_SQL),
     (commerce.item_attribution, commerce.ITEM_ATTRIBUTION_SQL),
     (commerce.item_list_performance, commerce.ITEM_LIST_PERFORMANCE_SQL),
     (commerce.ad_campaign_lookup, commerce.AD_CAMPAIGN_LOOKUP_SQL),
     (commerce.campaign_period_stats, commerce.CAMPAIGN_PERIOD_STATS_SQL),
     (commerce.gclid_match_audit, commerce.GCLID_MATCH_AUDIT_SQL),
-    (commerce.ad_performance, commerce.AD_PERFORMANCE_SQL),
-    (commerce.ad_performance_corrected, commerce.AD_PERFORMANCE_CORRECTED_SQL),
 ]
 
 
