@@ -35,7 +35,7 @@ RARE_BELOW = 200_000
 #: The mixing weights learn from about this many strings of the training texts, chosen by hash.
 SAMPLE_STRINGS = 300_000
 _STEP, _RATE, _SLOWER, _LEVELS = 1024, 1.0, 50_000, 24
-_CHUNK = 1 << 21
+_CHUNK, _BLOCK = 1 << 21, 1 << 16
 END = np.uint64(0x454E44)
 
 
@@ -123,12 +123,20 @@ def bit_counts(strings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             part = slot[at:at + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x[part].astype(np.int64)) for x in total)], ["slot", "zeros", "ones"])
 
-    tables = np.zeros((2, SLOTS), np.float32)
+    def packed(rows: pa.Table) -> pa.Table:
+        slot = rows["slot"].to_numpy()
+        counts = np.zeros((2, _BLOCK), np.float32)
+        counts[:, slot % _BLOCK] = rows["zeros"].to_numpy(), rows["ones"].to_numpy()
+        return pa.table({"block": pa.array(slot[:1] // _BLOCK), "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    tables = np.zeros((SLOTS // _BLOCK, 2, _BLOCK), np.float32)
     # each task sends at most SLOTS rows, so few tasks suffice whatever the number of strings
     rows = strings.coalesce(6).mapInArrow(spread, "slot long, zeros long, ones long") \
-        .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()
-    tables[:, rows["slot"]] = rows["zeros"], rows["ones"]
-    return tables[0], tables[1]
+        .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    blocks = rows.groupBy((F.col("slot") / _BLOCK).cast("long")).applyInArrow(packed, "block long, counts binary")
+    for row in materialize(blocks, "bit_counts").toLocalIterator():
+        tables[row["block"]] = np.frombuffer(row["counts"], np.float32).reshape(2, _BLOCK)
+    return tables[:, 0].ravel(), tables[:, 1].ravel()
 
 
 def _inputs(model: Mixer, strings: np.ndarray, bit: int, itself: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
