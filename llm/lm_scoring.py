@@ -29,7 +29,9 @@ from llm.textarrays import LOWER, Chunk, Words, mix, text_chunks, words_of
 
 ORDERS = (1, 2, 3, 4, 5)
 STRING = 6
-SLOTS = 1 << 22
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
+GATES = 12
 #: A word is rare if fewer than one training token in so many is that word.
 RARE_BELOW = 200_000
 #: The mixing weights learn from about this many strings of the training texts, chosen by hash.
@@ -40,8 +42,8 @@ END = np.uint64(0x454E44)
 
 
 class Mixer(NamedTuple):
-    zeros: np.ndarray    #: times a 0 followed, by slot
-    ones: np.ndarray
+    stretch: np.ndarray  #: what each slot predicts, on the logistic scale
+    gate: np.ndarray     #: how much each slot has seen, on a scale of GATES steps
     weights: np.ndarray  #: by order, bit and how much the context has been seen
     refined: np.ndarray  #: by bit and level of the mixed prediction
 
@@ -97,11 +99,15 @@ def training_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "kind string, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def _slots(strings: np.ndarray, bit: int) -> list[np.ndarray]:
+def _contexts(strings: np.ndarray) -> list[np.ndarray]:
+    """A hash of the last bytes before each string's own, for every order."""
+    return [mix(((strings >> np.uint64(8)) & np.uint64((1 << 8 * k) - 1)) + np.uint64(k << 56)) for k in ORDERS]
+
+
+def _slots(contexts: list[np.ndarray], strings: np.ndarray, bit: int) -> list[np.ndarray]:
     """Where each order looks up the next bit: its context with the bits of the byte so far."""
-    known = (strings & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-    place = known << np.uint64(3)
-    return [(mix(mix((strings >> np.uint64(8)) & np.uint64((1 << 8 * k) - 1)) + place + np.uint64(k)) % np.uint64(SLOTS)).astype(np.int64) for k in ORDERS]
+    known = ((strings & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)) * np.uint64(0xD6E8FEB86659FD93)
+    return [((context ^ known) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for context in contexts]
 
 
 def _bit(strings: np.ndarray, bit: int) -> np.ndarray:
@@ -114,9 +120,10 @@ def bit_counts(strings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros((2, SLOTS))
         for batch in batches:
             code, n = batch.column("code").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+            contexts = _contexts(code)
             for bit in range(8):
                 value = _bit(code, bit)
-                for slot in _slots(code, bit):
+                for slot in _slots(contexts, code, bit):
                     np.add.at(total.reshape(-1), value * SLOTS + slot, n)
         slot = np.flatnonzero(total.any(0))
         for at in range(0, len(slot), 1 << 16):
@@ -139,38 +146,32 @@ def bit_counts(strings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tables[:, 0].ravel(), tables[:, 1].ravel()
 
 
-def _inputs(model: Mixer, strings: np.ndarray, bit: int, itself: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each order's prediction on the logistic scale and its gate; ``itself`` is left out of the counts."""
-    stretch, gate = np.zeros((len(ORDERS), len(strings)), np.float32), np.zeros((len(ORDERS), len(strings)), np.int64)
-    for k, slot in enumerate(_slots(strings, bit)):
-        zeros, ones = model.zeros[slot], model.ones[slot]
-        if itself is not None:
-            zeros, ones = np.maximum(zeros - (1 - itself), 0), np.maximum(ones - itself, 0)
-        stretch[k] = np.log((ones + 0.05) / (zeros + 0.05))
-        gate[k] = np.minimum(np.log2(zeros + ones + 1), 11).astype(np.int64)
-    return stretch, gate
+def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prediction and gate after so many zeros and ones."""
+    return np.log((ones + 0.05) / (zeros + 0.05)), np.minimum(np.log2(zeros + ones + 1), GATES - 1).astype(np.uint8)
 
 
-def _mixed(model: Mixer, stretch: np.ndarray, gate: np.ndarray, bit: int) -> np.ndarray:
-    weights = np.stack([model.weights[k, bit, gate[k]] for k in range(len(ORDERS))])
-    return np.clip((weights * stretch).sum(0), -11.9, 11.9)
+def _mixed(model: Mixer, stretch, gate, bit: int) -> np.ndarray:
+    return np.clip(sum(model.weights[k, bit][gate[k]] * stretch[k] for k in range(len(ORDERS))), -11.9, 11.9)
 
 
 def train_mixer(zeros: np.ndarray, ones: np.ndarray, strings: np.ndarray) -> Mixer:
     """Learns weights and refinement from sample strings in their given order."""
-    model = Mixer(zeros, ones, np.full((len(ORDERS), 8, 12), 0.3, np.float32), np.zeros((8, _LEVELS + 1), np.float32))
+    model = Mixer(*_predictions(zeros, ones), np.full((len(ORDERS), 8, GATES), 0.3, np.float32), np.zeros((8, _LEVELS + 1), np.float32))
     seen = np.full((2, 8, _LEVELS + 1), 0.0)
     for at in range(0, len(strings), _STEP):
         part = strings[at:at + _STEP]
+        contexts = _contexts(part)
         for bit in range(8):
             value = _bit(part, bit)
-            stretch, gate = _inputs(model, part, bit, value)
+            slots = np.stack(_slots(contexts, part, bit))  # a string must not predict itself, so it is taken off the counts
+            stretch, gate = _predictions(np.maximum(zeros[slots] - (1 - value), 0), np.maximum(ones[slots] - value, 0))
             logit = _mixed(model, stretch, gate, bit)
             level = np.round(logit + _LEVELS / 2).astype(np.int64)
             np.add.at(seen, (value, bit, level), 1)
             error = value - 1 / (1 + np.exp(-logit))
             for k in range(len(ORDERS)):
-                step = np.bincount(gate[k], error * stretch[k], 12) / np.maximum(np.bincount(gate[k], minlength=12), 50)
+                step = np.bincount(gate[k], error * stretch[k], GATES) / np.maximum(np.bincount(gate[k], minlength=GATES), 50)
                 model.weights[k, bit] += _RATE / (1 + at / _SLOWER) * step
     middle = np.arange(_LEVELS + 1) - _LEVELS / 2
     expected = 1 / (1 + np.exp(-middle))
@@ -180,9 +181,10 @@ def train_mixer(zeros: np.ndarray, ones: np.ndarray, strings: np.ndarray) -> Mix
 
 def string_scores(model: Mixer, strings: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each string, given the bytes before it."""
-    total = np.zeros(len(strings))
+    total, contexts = np.zeros(len(strings)), _contexts(strings)
     for bit in range(8):
-        logit = _mixed(model, *_inputs(model, strings, bit), bit)
+        slots = _slots(contexts, strings, bit)
+        logit = _mixed(model, [model.stretch[x] for x in slots], [model.gate[x] for x in slots], bit)
         level = logit + _LEVELS / 2
         below = level.astype(np.int64)
         refined = model.refined[bit, below] * (1 - level + below) + model.refined[bit, below + 1] * (level - below)

@@ -91,7 +91,7 @@ def test_scores(spark):
 
 def test_next_byte_probabilities_add_up():
     rng = np.random.default_rng(15)
-    model = lm_scoring.Mixer(rng.integers(0, 9, lm_scoring.SLOTS).astype(np.float32), rng.integers(0, 9, lm_scoring.SLOTS).astype(np.float32),
+    model = lm_scoring.Mixer(rng.standard_normal(lm_scoring.SLOTS).astype(np.float32), rng.integers(0, 12, lm_scoring.SLOTS).astype(np.uint8),
                              rng.random((5, 8, 12), np.float32), rng.standard_normal((8, 25)).astype(np.float32))
     strings = np.uint64(0x6162636465) << np.uint64(8) | np.arange(256, dtype=np.uint64)
     assert np.sum(10 ** lm_scoring.string_scores(model, strings)) == pytest.approx(1, abs=1e-6)
