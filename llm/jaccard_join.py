@@ -6,12 +6,14 @@ at least 0.75; chains of links form components.
 1. Documents with equal shingle sets are one set. Of each set only the tokens that come
    first in a fixed order are looked up: as many as a partner may miss, plus one. Two
    linked sets share at least one of these. Tokens that a large share of all documents
-   hold come last in the order, so a common passage brings nobody together.
+   hold come last in the order, the most common at the end, so a common passage brings
+   nobody together. The first token that two sets share also bounds their overlap: all
+   others come later in both.
 2. Similar sets are partitioned into groups around hubs, sets with which they share most
    looked-up tokens; every membership is verified on the full sets.
 3. The token-group matrix holds, for each group, the union of its members' looked-up
-   tokens. A set is compared with another group only if it hits that union and a member's
-   size allows the similarity; only such groups are opened, and their members verified.
+   tokens. A set is compared with another group only if it hits that union, and sizes and
+   places there allow the similarity; only such groups are opened, and their members verified.
    Sets of one group are connected already and are never compared pair by pair.
 
 Each set also has a parity sketch of two to four bits for each token. Two sketches differ in
@@ -56,8 +58,8 @@ def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield chunk.first, chunk.last, np.searchsorted(text, np.arange(chunk.last - chunk.first + 1)), code
 
 
-def common_tokens(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the tokens that many documents hold.
+def common_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the tokens that many documents hold, and how many hold each.
 
     Each task reads some DOCUMENTS_PER_TASK documents and reports the tokens that two or more
     of them hold; Spark adds the reports up. The tokens only set the order of look-ups, so a
@@ -74,8 +76,10 @@ def common_tokens(documents: DataFrame) -> np.ndarray:
     total = documents.count()
     least = max(10, total // COMMON_SHARE)
     rows = documents.select("text").coalesce(-(-total // DOCUMENTS_PER_TASK) or 1).mapInArrow(count, "token long, n long").groupBy("token") \
-        .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("token").toPandas()
-    return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
+        .agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+    tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], rows["n"].to_numpy(np.int64)[order]
 
 
 def _sketches(code: np.ndarray, text: np.ndarray, n: np.ndarray) -> list[bytes]:
@@ -103,7 +107,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     common = documents.sparkSession.sparkContext.broadcast(common_tokens(documents))
 
     def sign(batches):
-        late = common.value
+        late, holders = common.value
         for batch in batches:
             size, ids, tokens, counts, sketches = [], [], [], [], []
             for first, last, bounds, code in _sets(batch.column("text")):
@@ -111,8 +115,8 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
                 sums = np.concatenate([[0], np.cumsum(mix(code))]).astype(np.uint64)
                 text = np.repeat(np.arange(last - first), n)
                 at = np.minimum(np.searchsorted(late, code), max(len(late) - 1, 0))
-                is_late = late[at] == code if len(late) else np.zeros(len(code), bool)
-                order = np.lexsort((is_late, text))  # stable: by hash among equals
+                held_by = np.where(late[at] == code, holders[at], 0) if len(late) else np.zeros(len(code), np.int64)
+                order = np.lexsort((held_by, text))  # stable: by hash among equals
                 place = np.arange(len(code)) - bounds[text]
                 looked_up = n - (n * PERCENT + 99) // 100 + 1
                 size.append(n)
@@ -183,7 +187,8 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
         F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size"),
         F.min(F.struct(*TEXT_KEY)).alias("text"))
     held = materialize(single, "shingle_sets")
-    rows = held.select("set_id", "size", F.explode("tokens").alias("token"))
+    rows = held.select("set_id", "size", F.posexplode("tokens").alias("place", "token")) \
+        .select("set_id", "size", "token", (F.col("size") - F.col("place")).alias("left"))
     firsts = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("h"), F.col("set_id").alias("hub"))).hub for k in range(HUBS)))
     shared = rows.groupBy("token").agg(F.count("*").alias("n"), firsts.alias("hubs")).where("n > 1").drop("n")
     rows = materialize(rows.join(shared, "token"), "shared_tokens")
@@ -194,14 +199,24 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b").distinct())
 
     # other groups are opened where the matrix allows a link
-    rows = _grouped(rows.drop("hubs"), links)
-    members = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"))
-    pairs = _qualifying(rows).join(members, ["token", "root"]).where(_sizes_fit("other", "other")).select("a", "b").distinct()
+    pairs = _opened(_grouped(rows.drop("hubs"), links)).distinct()
     return connected_components(links.union(_verified(documents, held, pairs)))
 
 
-def _sizes_fit(least: str, most: str) -> Column:
-    return (F.col("size") * PERCENT <= F.col(most) * 100) & (F.col(least) * PERCENT <= F.col("size") * 100)
+def _may_fit(least: str, most: str, left: str) -> Column:
+    """Whether a set may link to one of ``least`` to ``most`` tokens, ``left`` of them from the shared one on.
+
+    Of a linked pair's shared tokens the first passes, as the overlap lies in what is left of either set.
+    """
+    size, overlap = F.col("size"), F.least("left", left)
+    return (size * PERCENT <= F.col(most) * 100) & (F.col(least) * PERCENT <= size * 100) \
+        & (overlap * (100 + PERCENT) >= (size + F.col(least)) * PERCENT)
+
+
+def _opened(rows: DataFrame) -> DataFrame:
+    """(a, b), once for each token: sets and the members of other groups that they may link to."""
+    members = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("left").alias("other_left"))
+    return _qualifying(rows).join(members, ["token", "root"]).where(_may_fit("other", "other", "other_left")).select("a", "b")
 
 
 def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,11 +230,11 @@ def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _qualifying(rows: DataFrame) -> DataFrame:
-    """(token, a, size, root): sets and the larger groups whose matrix row, one for each token and group, they hit."""
-    matrix = rows.groupBy("token", "root", "group_size").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    asking = rows.select("token", F.col("set_id").alias("a"), "size", F.struct("group_size", "root").alias("own"))
-    return asking.join(matrix, "token").where((F.col("own") < F.struct("group_size", "root")) & _sizes_fit("least", "most")) \
-        .select("token", "a", "size", "root")
+    """(token, a, size, left, root): sets and the larger groups whose matrix row, one for each token and group, they hit."""
+    matrix = rows.groupBy("token", "root", "group_size").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("most_left"))
+    asking = rows.select("token", F.col("set_id").alias("a"), "size", "left", F.struct("group_size", "root").alias("own"))
+    return asking.join(matrix, "token").where((F.col("own") < F.struct("group_size", "root")) & _may_fit("least", "most", "most_left")) \
+        .select("token", "a", "size", "left", "root")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
