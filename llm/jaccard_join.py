@@ -189,17 +189,19 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     held = materialize(single, "shingle_sets")
     rows = held.select("set_id", "size", F.posexplode("tokens").alias("place", "token")) \
         .select("set_id", "size", "token", (F.col("size") - F.col("place")).alias("left"))
-    firsts = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("h"), F.col("set_id").alias("hub"))).hub for k in range(HUBS)))
-    shared = rows.groupBy("token").agg(F.count("*").alias("n"), firsts.alias("hubs")).where("n > 1").drop("n")
-    rows = materialize(rows.join(shared, "token"), "shared_tokens")
+    # most tokens are in one set only: they go before anything wider than a count is gathered
+    repeated = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    rows = materialize(rows.join(repeated, "token"), "shared_tokens")
 
     # groups: each set with the hubs that it shares most tokens with, a few drawn for each token
-    drawn = rows.select("set_id", F.posexplode("hubs").alias("draw", "hub")).where("hub != set_id")
+    firsts = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("h"), F.col("set_id").alias("hub"))).hub for k in range(HUBS)))
+    hubs = rows.groupBy("token").agg(firsts.alias("hubs"))
+    drawn = rows.join(hubs, "token").select("set_id", F.posexplode("hubs").alias("draw", "hub")).where("hub != set_id")
     best = drawn.groupBy("set_id", "draw", "hub").count().groupBy("set_id", "draw").agg(F.max(F.struct("count", "hub")).hub.alias("b"))
     links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b").distinct())
 
     # other groups are opened where the matrix allows a link
-    pairs = _opened(_grouped(rows.drop("hubs"), links)).distinct()
+    pairs = _opened(_grouped(rows, links)).distinct()
     return connected_components(links.union(_verified(documents, held, pairs)))
 
 
