@@ -44,6 +44,8 @@ COMMON_SHARE = 5000
 DOCUMENTS_PER_TASK = 20_000
 #: Hubs drawn for each token; more join more of a loose group before its sets are compared.
 HUBS = 6
+#: Hubs are drawn among sets of like size; sizes of one step differ by a factor of up to exp(1 / SIZE_STEPS).
+SIZE_STEPS = 7
 
 
 def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -193,18 +195,32 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     repeated = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     rows = materialize(rows.join(repeated, "token"), "shared_tokens")
 
-    # groups: each set with the hubs that it shares most tokens with, a few drawn for each token
-    firsts = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("h"), F.col("set_id").alias("hub"))).hub for k in range(HUBS)))
-    hubs = rows.groupBy("token").agg(firsts.alias("hubs"))
-    drawn = rows.join(hubs, "token").select("set_id", F.posexplode("hubs").alias("draw", "hub")).where("hub != set_id")
-    best = drawn.groupBy("set_id", "draw", "hub").count().groupBy("set_id", "draw").agg(F.max(F.struct("count", "hub")).hub.alias("b"))
-    links = _verified(documents, held, best.select(F.col("set_id").alias("a"), "b").distinct())
+    # groups form around hubs; a second draw joins groups that the first left apart
+    links = _verified(documents, held, _hub_pairs(rows.withColumn("root", F.col("set_id")), 0))
+    links = links.union(_verified(documents, held, _hub_pairs(_grouped(rows, links), HUBS)))
 
     # other groups are opened where the matrix allows a link
     pairs = _opened(_grouped(rows, links)).distinct()
     return connected_components(links.union(_verified(documents, held, pairs)))
 
 
+def _hub_pairs(rows: DataFrame, seed: int) -> DataFrame:
+    """(a, b): each set with the hubs of other groups that it shares most tokens with.
+
+    HUBS are drawn for each token and size. Tokens so late that sets of one size could not
+    link by them are left out.
+    """
+    alike = rows.where(F.col("left") * (100 + PERCENT) >= F.col("size") * 2 * PERCENT) \
+        .select("token", "set_id", "root", F.floor(F.log("size") * SIZE_STEPS).alias("step"))
+    hubs = alike.groupBy("token", "step").agg(F.array(*(
+        F.min(F.struct(F.xxhash64("set_id", F.lit(seed + k)).alias("h"), F.col("set_id").alias("b"), F.col("root").alias("group")))
+        for k in range(HUBS))).alias("hubs"))
+    drawn = alike.join(hubs, ["token", "step"]).select("set_id", "root", F.posexplode("hubs").alias("draw", "hub")) \
+        .where("hub.group != root").select("set_id", "draw", "hub.b")
+    best = drawn.groupBy("set_id", "draw", "b").count().groupBy("set_id", "draw").agg(F.max(F.struct("count", "b")).b.alias("b"))
+    return best.select(F.col("set_id").alias("a"), "b").distinct()
+
+
 def _may_fit(least: str, most: str, left: str) -> Column:
     """Whether a set may link to one of ``least`` to ``most`` tokens, ``left`` of them from the shared one on.
 
