@@ -1,14 +1,16 @@
 """Language-model scores of texts by logistic mixing of bit predictors.
 
 A text is coded bit by bit. Predictors that know the last one to five bytes each look up
-how often a 1 followed in the training texts, in one table of hashed contexts. Their
-predictions are combined in the logistic domain with weights gated by how much each has
-seen; the weights learn online, from one stretch of sample bits to the next. A last table
-refines the result by what really happened at similar predictions.
+how often a 1 followed in the training texts. Their predictions are combined in the
+logistic domain with weights gated by how much each has seen. The weights are those that
+fit all training texts best; a last table refines the result by what really happened at
+similar predictions.
 
 A bit depends on five bytes of context, so six-byte strings carry all that is to be learned
-or scored: tasks count them, Spark adds the counts up over all training texts, and each
-different string of a chunk is scored once.
+or scored. Spark adds them up over all texts and joins every different string with the exact
+counts of its five contexts; these tables grow with the corpus. Scores of frequent strings
+go to every task; there are at most HELD_STRINGS of them. Other strings are joined with
+their scores in Spark.
 
 Next to it stands a unigram baseline over words. Counts of frequent words go to every task;
 there are at most RARE_BELOW such words. Rare words are joined with their counts in Spark.
@@ -25,26 +27,24 @@ from pyspark.sql import functions as F
 
 from clickwork.sources.sinks import materialize
 from llm.tables import in_fold, read
-from llm.textarrays import LOWER, Chunk, Words, mix, text_chunks, words_of
+from llm.textarrays import LOWER, Chunk, Words, text_chunks, words_of
 
 ORDERS = (1, 2, 3, 4, 5)
 STRING = 6
-SLOT_BITS = 22
-SLOTS = 1 << SLOT_BITS
 GATES = 12
 #: A word is rare if fewer than one training token in so many is that word.
 RARE_BELOW = 200_000
-#: The mixing weights learn from about this many strings of the training texts, chosen by hash.
-SAMPLE_STRINGS = 300_000
-_STEP, _RATE, _SLOWER, _LEVELS = 1024, 1.0, 50_000, 24
-_CHUNK, _BLOCK = 1 << 21, 1 << 16
+#: So many of the most frequent strings are looked up without a join.
+HELD_STRINGS = 1 << 20
+#: Rounds over all training strings that the mixing weights take at most.
+ROUNDS = 10
+_LEVELS, _CHUNK = 24, 1 << 21
+_FEATURES = len(ORDERS) * GATES
 END = np.uint64(0x454E44)
 
 
 class Mixer(NamedTuple):
-    stretch: np.ndarray  #: what each slot predicts, on the logistic scale
-    gate: np.ndarray     #: how much each slot has seen, on a scale of GATES steps
-    weights: np.ndarray  #: by order, bit and how much the context has been seen
+    weights: np.ndarray  #: by bit, order and how much the context has been seen
     refined: np.ndarray  #: by bit and level of the mixed prediction
 
 
@@ -81,8 +81,8 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-def training_counts(texts: DataFrame) -> DataFrame:
-    """(kind, code, n): occurrences of every word, text end and coded string in all given texts."""
+def occurrences(texts: DataFrame) -> DataFrame:
+    """(kind, code, n): words, text ends and coded strings of all given texts, added up by batch."""
     def count(batches):
         for batch in batches:
             found: dict[str, list] = {"word": [], "string": []}
@@ -96,154 +96,218 @@ def training_counts(texts: DataFrame) -> DataFrame:
                     code, first = np.unique(codes, return_inverse=True)
                     yield pa.RecordBatch.from_arrays([pa.array([kind] * len(code)), pa.array(code.view(np.int64)), pa.array(np.bincount(first, n).astype(np.int64))], ["kind", "code", "n"])
 
-    return texts.select("text").mapInArrow(count, "kind string, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "kind string, code long, n long")
 
 
-def _contexts(strings: np.ndarray) -> list[np.ndarray]:
-    """A hash of the last bytes before each string's own, for every order."""
-    return [mix(((strings >> np.uint64(8)) & np.uint64((1 << 8 * k) - 1)) + np.uint64(k << 56)) for k in ORDERS]
+def _followers(batches):
+    """For each string, how its context went on: as its last byte did, and otherwise from each bit on."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        strings = batch.column("strings").flatten()
+        code, n = strings.field("code").to_numpy(), strings.field("n").to_numpy()
+        alike = []
+        for bits in range(9):  # strings with the same context and first bits lie side by side
+            start = code >> (8 - bits)
+            first = np.flatnonzero(np.diff(start, prepend=-1))
+            alike.append(np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(code)))))
+        counts = np.stack([alike[8], *(x - y for x, y in zip(alike, alike[1:]))], 1).astype(np.float32)
+        packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(36), len(code), [None, pa.py_buffer(counts.tobytes())])
+        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n), packed.cast(pa.binary())], ["code", "n", "counts"])
 
 
-def _slots(contexts: list[np.ndarray], strings: np.ndarray, bit: int) -> list[np.ndarray]:
-    """Where each order looks up the next bit: its context with the bits of the byte so far."""
-    known = ((strings & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)) * np.uint64(0xD6E8FEB86659FD93)
-    return [((context ^ known) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for context in contexts]
+def context_counts(strings: DataFrame) -> DataFrame:
+    """(code, n, counts): every string with the exact counts of its contexts, shortest first.
+
+    A context has at most 256 next bytes, and a string at most 256 that are one byte longer,
+    so no key of these groups and joins is a large one.
+    """
+    known = None
+    for k in ORDERS:
+        ends = strings.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
+        rows = ends.groupBy(F.shiftright("code", 8)).agg(F.sort_array(F.collect_list(F.struct("code", "n"))).alias("strings")) \
+            .select("strings").mapInArrow(_followers, "code long, n long, counts binary")
+        if known is not None:
+            shorter = known.select(F.col("code").alias("end"), F.col("counts").alias("before"))
+            rows = rows.join(shorter, F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1)) == F.col("end")) \
+                .select("code", "n", F.concat("before", "counts").alias("counts"))
+        known = materialize(rows, "context_counts")
+    return known
+
+
+def _predictions(counts: pa.Array, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """By bit, order and string: the prediction of the string's own bit, and its feature.
+
+    ``own`` occurrences of the string are taken off the counts, so that it does not predict itself.
+    """
+    table = np.frombuffer(b"".join(counts.to_pylist()), np.float32).reshape(-1, len(ORDERS), 9).transpose(2, 1, 0).astype(float)
+    other, same = table[1:], np.empty((8, *table.shape[1:]))
+    same[7] = table[0] - own
+    for bit in range(6, -1, -1):
+        same[bit] = same[bit + 1] + other[bit + 1]
+    gate = np.minimum(np.log2(same + other + 1), GATES - 1).astype(np.int64)
+    return np.log((same + 0.05) / (other + 0.05)), gate + np.arange(len(ORDERS))[:, None] * GATES
 
 
-def _bit(strings: np.ndarray, bit: int) -> np.ndarray:
-    return ((strings >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
+def _mixed(weights: np.ndarray, stretch: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    return np.clip(sum(np.take_along_axis(weights, feature[:, k], 1) * stretch[:, k] for k in range(len(ORDERS))), -11.9, 11.9)
 
 
-def bit_counts(strings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often a 0 and a 1 followed in each slot; the tables have SLOTS entries whatever the input."""
-    def spread(batches):
-        total = np.zeros((2, SLOTS))
+def _signs(code: np.ndarray) -> np.ndarray:
+    """1 for each bit of a string's last byte that is set, -1 for the others."""
+    return ((code >> np.arange(7, -1, -1)[:, None]) & 1) * 2 - 1
+
+
+def _summed(strings: DataFrame, size: int, add) -> np.ndarray:
+    """Sums over all training strings; ``add(total, code, n, stretch, feature)`` adds a batch's share."""
+    def sums(batches):
+        total = np.zeros(size)
         for batch in batches:
-            code, n = batch.column("code").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-            contexts = _contexts(code)
-            for bit in range(8):
-                value = _bit(code, bit)
-                for slot in _slots(contexts, code, bit):
-                    np.add.at(total.reshape(-1), value * SLOTS + slot, n)
-        slot = np.flatnonzero(total.any(0))
-        for at in range(0, len(slot), 1 << 16):
-            part = slot[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x[part].astype(np.int64)) for x in total)], ["slot", "zeros", "ones"])
-
-    def packed(rows: pa.Table) -> pa.Table:
-        slot = rows["slot"].to_numpy()
-        counts = np.zeros((2, _BLOCK), np.float32)
-        counts[:, slot % _BLOCK] = rows["zeros"].to_numpy(), rows["ones"].to_numpy()
-        return pa.table({"block": pa.array(slot[:1] // _BLOCK), "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    tables = np.zeros((SLOTS // _BLOCK, 2, _BLOCK), np.float32)
-    # each task sends at most SLOTS rows, so few tasks suffice whatever the number of strings
-    rows = strings.coalesce(6).mapInArrow(spread, "slot long, zeros long, ones long") \
-        .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    blocks = rows.groupBy((F.col("slot") / _BLOCK).cast("long")).applyInArrow(packed, "block long, counts binary")
-    for row in materialize(blocks, "bit_counts").toLocalIterator():
-        tables[row["block"]] = np.frombuffer(row["counts"], np.float32).reshape(2, _BLOCK)
-    return tables[:, 0].ravel(), tables[:, 1].ravel()
-
-
-def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prediction and gate after so many zeros and ones."""
-    return np.log((ones + 0.05) / (zeros + 0.05)), np.minimum(np.log2(zeros + ones + 1), GATES - 1).astype(np.uint8)
-
-
-def _mixed(model: Mixer, stretch, gate, bit: int) -> np.ndarray:
-    return np.clip(sum(model.weights[k, bit][gate[k]] * stretch[k] for k in range(len(ORDERS))), -11.9, 11.9)
-
-
-def train_mixer(zeros: np.ndarray, ones: np.ndarray, strings: np.ndarray) -> Mixer:
-    """Learns weights and refinement from sample strings in their given order."""
-    model = Mixer(*_predictions(zeros, ones), np.full((len(ORDERS), 8, GATES), 0.3, np.float32), np.zeros((8, _LEVELS + 1), np.float32))
-    seen = np.full((2, 8, _LEVELS + 1), 0.0)
-    for at in range(0, len(strings), _STEP):
-        part = strings[at:at + _STEP]
-        contexts = _contexts(part)
-        for bit in range(8):
-            value = _bit(part, bit)
-            slots = np.stack(_slots(contexts, part, bit))  # a string must not predict itself, so it is taken off the counts
-            stretch, gate = _predictions(np.maximum(zeros[slots] - (1 - value), 0), np.maximum(ones[slots] - value, 0))
-            logit = _mixed(model, stretch, gate, bit)
-            level = np.round(logit + _LEVELS / 2).astype(np.int64)
-            np.add.at(seen, (value, bit, level), 1)
-            error = value - 1 / (1 + np.exp(-logit))
-            for k in range(len(ORDERS)):
-                step = np.bincount(gate[k], error * stretch[k], GATES) / np.maximum(np.bincount(gate[k], minlength=GATES), 50)
-                model.weights[k, bit] += _RATE / (1 + at / _SLOWER) * step
-    middle = np.arange(_LEVELS + 1) - _LEVELS / 2
-    expected = 1 / (1 + np.exp(-middle))
-    model.refined[:] = np.log((seen[1] + 20 * expected) / (seen[0] + 20 * (1 - expected)))
-    return model
+            add(total, batch.column("code").to_numpy(), batch.column("n").to_numpy(), *_predictions(batch.column("counts"), 1))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "value"])
 
+    rows = strings.where("n > 0").mapInArrow(sums, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(size)
+    total[rows["place"].to_numpy(np.int64)] = rows["value"]
+    return total
 
-def string_scores(model: Mixer, strings: np.ndarray) -> np.ndarray:
+
+def train_mixer(strings: DataFrame) -> Mixer:
+    """Fits weights and refinement to all training strings, each as often as it occurs.
+
+    Every round is a Newton step: tasks sum up slopes and curvatures, Spark adds them.
+    """
+    square, slopes = _FEATURES * _FEATURES, 8 * _FEATURES
+    bits = np.arange(8)[:, None]
+
+    def curve(weights):
+        def add(total, code, n, stretch, feature):
+            logit = _mixed(weights, stretch, feature)
+            miss = 1 / (1 + np.exp(logit))
+            total[-1] += np.sum(n * np.logaddexp(0, -logit))
+            for k in range(len(ORDERS)):
+                slope = n * miss * stretch[:, k]
+                total[:slopes] += np.bincount((bits * _FEATURES + feature[:, k]).ravel(), slope.ravel(), slopes)
+                for j in range(len(ORDERS)):
+                    at = bits * square + feature[:, k] * _FEATURES + feature[:, j]
+                    total[slopes:-1] += np.bincount(at.ravel(), (slope * (1 - miss) * stretch[:, j]).ravel(), 8 * square)
+        return add
+
+    start = np.full((8, _FEATURES), 0.3)
+    weights, best, least = start, start, np.inf
+    for _ in range(ROUNDS):
+        total = _summed(strings, slopes + 8 * square + 1, curve(weights))
+        if total[-1] > least:  # too long a step
+            weights = (weights + best) / 2
+            continue
+        gain, best, least = least - total[-1], weights, total[-1]
+        if gain <= 1e-5 * least:
+            break
+        slope = total[:slopes].reshape(8, _FEATURES) - (weights - start)
+        weights = weights + np.linalg.solve(total[slopes:-1].reshape(8, _FEATURES, _FEATURES) + np.eye(_FEATURES), slope[..., None])[..., 0]
+
+    def happened(total, code, n, stretch, feature):
+        sign = _signs(code)
+        level = np.round(sign * _mixed(best, stretch, feature) + _LEVELS / 2).astype(np.int64)
+        total += np.bincount((((sign > 0) * 8 + bits) * (_LEVELS + 1) + level).ravel(), np.broadcast_to(n, level.shape).ravel(), len(total))
+
+    seen = _summed(strings, 16 * (_LEVELS + 1), happened).reshape(2, 8, _LEVELS + 1)
+    expected = 1 / (1 + np.exp(_LEVELS / 2 - np.arange(_LEVELS + 1)))
+    return Mixer(best, np.log((seen[1] + 20 * expected) / (seen[0] + 20 * (1 - expected))))
+
+
+def string_scores(model: Mixer, code: np.ndarray, counts: pa.Array) -> np.ndarray:
     """log10 probability of the last byte of each string, given the bytes before it."""
-    total, contexts = np.zeros(len(strings)), _contexts(strings)
-    for bit in range(8):
-        slots = _slots(contexts, strings, bit)
-        logit = _mixed(model, [model.stretch[x] for x in slots], [model.gate[x] for x in slots], bit)
-        level = logit + _LEVELS / 2
-        below = level.astype(np.int64)
-        refined = model.refined[bit, below] * (1 - level + below) + model.refined[bit, below + 1] * (level - below)
-        final = (logit + refined) / 2
-        total -= np.logaddexp(0, np.where(_bit(strings, bit) == 1, -final, final))
-    return total / np.log(10)
-
-
-def scored(documents: DataFrame, training: DataFrame, columns: list[str]) -> DataFrame:
+    sign = _signs(code)
+    logit = sign * _mixed(model.weights, *_predictions(counts))
+    level = logit + _LEVELS / 2
+    below, bits = level.astype(np.int64), np.arange(8)[:, None]
+    refined = model.refined[bits, below] * (1 - level + below) + model.refined[bits, below + 1] * (level - below)
+    return -np.logaddexp(0, -sign * (logit + refined) / 2).sum(0) / np.log(10)
+
+
+def scored_strings(strings: DataFrame) -> DataFrame:
+    """(code, n, score) of every string, learned from those with ``n`` above 0."""
+    table = context_counts(strings)
+    model = train_mixer(table)
+
+    def score(batches):
+        for batch in batches:
+            scores = string_scores(model, batch.column("code").to_numpy(), batch.column("counts"))
+            yield pa.RecordBatch.from_arrays([batch.column("code"), batch.column("n"), pa.array(scores)], ["code", "n", "score"])
+
+    return materialize(table.mapInArrow(score, "code long, n long, score double"), "string_scores")
+
+
+def _most_frequent(strings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The least ``n`` above which at most HELD_STRINGS strings lie, and their sorted codes and scores."""
+    sizes = strings.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    beyond = sizes["n"][(sizes["count"].cumsum() > HELD_STRINGS).to_numpy(bool)]
+    least = int(beyond.iloc[0]) if len(beyond) else -1
+    held = strings.where(F.col("n") > least).select("code", "score").toPandas().sort_values("code")
+    return least, held["code"].to_numpy(np.uint64), held["score"].to_numpy(float)
+
+
+def _looked_up(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code stands in a sorted table, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+    return at, known[at] == codes if len(known) else np.zeros(len(at), bool)
+
+
+def scored(documents: DataFrame, training: DataFrame, columns: list[str], others: DataFrame | None = None) -> DataFrame:
     """``columns`` of each document with its scores, learned from all of ``training``.
 
     n_tokens (words and one end), n_known, train_tokens, base_score, score and
     bits_per_byte. Scores are log10 probabilities. A null text is empty: its end alone is
-    scored. Without training texts every prediction is even.
+    scored. Without training texts every prediction is even. ``others`` are the documents
+    that are not in ``training``; if they are not given, all documents are read once more.
     """
     spark = documents.sparkSession
-    counts = materialize(training_counts(training), "training_counts")
-    words, strings = counts.where("kind = 'word'"), counts.where("kind = 'string'")
+    unlearned = occurrences(documents if others is None else others).where("kind = 'string'").withColumn("n", F.lit(0).cast("long"))
+    counts = materialize(occurrences(training).union(unlearned).groupBy("kind", "code").agg(F.sum("n").alias("n")), "text_counts")
+    words = counts.where("kind = 'word'")
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, n // RARE_BELOW)
     often = words.where(F.col("n") > least).select("code", "n").toPandas().sort_values("code", key=lambda c: c.to_numpy(np.int64).view(np.uint64))
-    share = min(1.0, SAMPLE_STRINGS / max(1, strings.count()))
-    sample = strings.where(F.pmod(F.xxhash64("code"), F.lit(1_000_000)) < share * 1_000_000).select("code", "n").toPandas().sort_values("code")
-    # strings as frequent as in the texts, in a fixed random order
-    rng = np.random.default_rng(3)
-    pool, weight = sample["code"].to_numpy(np.int64).view(np.uint64), sample["n"].to_numpy(float)
-    order = rng.choice(pool, SAMPLE_STRINGS, p=weight / weight.sum()) if len(pool) else pool
-    model = train_mixer(*bit_counts(strings), order)
-    shared = spark.sparkContext.broadcast((model, often["code"].to_numpy(np.int64).view(np.uint64), np.log10(often["n"].to_numpy(float) + 1)))
+    strings = scored_strings(counts.where("kind = 'string'").select("code", "n"))
+    floor, *held = _most_frequent(strings)
+    shared = spark.sparkContext.broadcast((*held, often["code"].to_numpy(np.int64).view(np.uint64), np.log10(often["n"].to_numpy(float) + 1)))
     names = [f"own_{i}" for i in range(len(columns))]
     rows = documents.select(F.monotonically_increasing_id().alias("place"), *(F.col(c).alias(k) for c, k in zip(columns, names)), "text")
 
     def score(batches):
-        model, known, logs = shared.value
+        held, scores, known, logs = shared.value
         for batch in batches:
             for chunk in text_chunks(batch.column("text"), _CHUNK):
                 texts = chunk.last - chunk.first
                 found = words_of(chunk)
                 strings, bounds = coded(chunk, found)
                 distinct, which = np.unique(strings, return_inverse=True)
-                total = np.add.reduceat(string_scores(model, distinct)[which], bounds[:-1])
-                at = np.minimum(np.searchsorted(known, found.code), max(len(known) - 1, 0))
-                hit = known[at] == found.code if len(known) else np.zeros(len(at), bool)
+                at, hit = _looked_up(held, distinct)
+                total = np.add.reduceat(np.where(hit, scores[at] if len(held) else 0.0, 0.0)[which], bounds[:-1])
+                joined = np.flatnonzero(~hit[which])
+                to_join = pa.ListArray.from_arrays(pa.array(np.searchsorted(joined, bounds).astype(np.int32)), pa.array(strings[joined].view(np.int64)))
+                at, hit = _looked_up(known, found.code)
                 sums = np.bincount(found.text[hit], logs[at[hit]], texts).astype(float)
                 rare = np.flatnonzero(~hit)
                 ends = np.searchsorted(rare, found.bounds).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(chunk.first, texts) for k in ("place", *names)), pa.array(np.diff(found.bounds) + 1),
                      pa.array(np.bincount(found.text[hit], minlength=texts)), pa.array(sums), pa.array(total), pa.array(np.diff(bounds)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.code[rare].view(np.int64)))],
-                    ["place", *names, "n_tokens", "n_often", "sum_often", "score", "coded_bytes", "rare"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.code[rare].view(np.int64))), to_join],
+                    ["place", *names, "n_tokens", "n_often", "sum_often", "score", "coded_bytes", "rare", "strings"])
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join([*(f"{k} {types[k]}" for k in ("place", *names)), "n_tokens long, n_often long, sum_often double, score double, coded_bytes long, rare array<long>"])
+    schema = ", ".join([*(f"{k} {types[k]}" for k in ("place", *names)), "n_tokens long, n_often long, sum_often double, score double, coded_bytes long, rare array<long>, strings array<long>"])
     rows = materialize(rows.mapInArrow(score, schema), "text_scores")
     rare = rows.select("place", F.explode("rare").alias("code")).join(words.where(F.col("n") <= least).select("code", "n"), "code") \
         .groupBy("place").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("sum_rare"))
+    joined = rows.select("place", F.explode("strings").alias("code")).join(strings.where(F.col("n") <= floor).select("code", F.col("score").alias("joined")), "code") \
+        .groupBy("place").agg(F.sum("joined").alias("joined"))
     end = training.count()  # every training text has one end
     nought = F.lit(0)
+    rows = rows.join(joined, "place", "left").withColumn("score", F.col("score") + F.coalesce("joined", nought))
     return rows.join(rare, "place", "left").select(
         *(F.col(k).alias(c) for c, k in zip(columns, names)), "n_tokens",
         (F.col("n_often") + F.coalesce("n_rare", nought) + F.lit(int(end > 0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
@@ -255,4 +319,4 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores every text of ``documents``, learning from six sevenths of them."""
     documents = read(spark, root, "documents", "doc_id", "text")
     held_out = in_fold(7, 2)
-    return scored(documents, documents.where(~held_out), ["doc_id"]).withColumn("held_out", held_out)
+    return scored(documents, documents.where(~held_out), ["doc_id"], documents.where(held_out)).withColumn("held_out", held_out)

@@ -89,12 +89,41 @@ def test_scores(spark):
     assert nothing.n_known == 0 and nothing.base_score == 0 and nothing.score < 0
 
 
-def test_next_byte_probabilities_add_up():
+def _counted_strings(spark, n: dict[int, int]):
+    return spark.createDataFrame(list(n.items()), "code long, n long")
+
+
+def test_next_byte_probabilities_add_up(spark):
     rng = np.random.default_rng(15)
-    model = lm_scoring.Mixer(rng.standard_normal(lm_scoring.SLOTS).astype(np.float32), rng.integers(0, 12, lm_scoring.SLOTS).astype(np.uint8),
-                             rng.random((5, 8, 12), np.float32), rng.standard_normal((8, 25)).astype(np.float32))
-    strings = np.uint64(0x6162636465) << np.uint64(8) | np.arange(256, dtype=np.uint64)
-    assert np.sum(10 ** lm_scoring.string_scores(model, strings)) == pytest.approx(1, abs=1e-6)
+    n = {0x6162636465 << 8 | i: int(rng.integers(0, 9)) for i in range(256)}
+    table = lm_scoring.context_counts(_counted_strings(spark, n)).toArrow().combine_chunks()
+    model = lm_scoring.Mixer(rng.random((8, 60)), rng.standard_normal((8, 25)))
+    scores = lm_scoring.string_scores(model, table["code"].to_numpy(), table["counts"])
+    assert len(scores) == 256 and np.sum(10 ** scores) == pytest.approx(1, abs=1e-6)
+
+
+def test_context_counts_are_exact(spark):
+    rng = np.random.default_rng(18)
+    codes = [sum(int(b) << 8 * i for i, b in enumerate(rng.choice([0, 97, 98, 226], 6))) for _ in range(3000)]
+    n = {code: int(rng.integers(0, 1000)) for code in codes}
+    rows = {r.code: r for r in lm_scoring.context_counts(_counted_strings(spark, n)).collect()}
+    assert {code: r.n for code, r in rows.items()} == n
+    for code in codes[:40]:
+        want = []
+        for k in lm_scoring.ORDERS:
+            alike = lambda bits: sum(m for c, m in n.items() if (c ^ code) % (1 << 8 * (k + 1)) >> (8 - bits) == 0)
+            want += [alike(8), *(alike(b) - alike(b + 1) for b in range(8))]
+        assert np.frombuffer(rows[code].counts, np.float32).tolist() == want
+
+
+def test_joined_strings_score_like_held_ones(spark, monkeypatch):
+    rng = random.Random(19)
+    texts = documents(spark, [sentence(rng, 60) for _ in range(30)] + [None, "a"])
+    score = lambda: [r.score for r in lm_scoring.scored(texts, texts.where("doc_id < 20"), ["doc_id"]).orderBy("doc_id").collect()]
+    held = score()
+    for most in (500, 0):
+        monkeypatch.setattr(lm_scoring, "HELD_STRINGS", most)
+        assert score() == pytest.approx(held)
 
 
 def _ranks() -> bytes:
