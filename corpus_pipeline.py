@@ -28,7 +28,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps one document of each near-duplicate component: the smallest doc_id, then the smallest text key."""
     found = near_duplicates(docs)
     grouped = found.where("n_shingles > 0")
-    first = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", *TEXT_KEY)).alias("first")).select("first.*")
+    first = grouped.groupBy("root").agg(F.min(F.struct("doc_id", *TEXT_KEY)).alias("first")).select("first.*")
     alone = found.where("n_shingles = 0").select("doc_id", *TEXT_KEY).distinct()
     chosen = first.union(alone).select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in TEXT_KEY))
     keyed = with_text_key(docs)

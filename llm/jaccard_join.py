@@ -258,8 +258,9 @@ def _qualifying(rows: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Each document's number of shingles and its component.
 
-    Returns doc_id, text_hash, text_bytes, n_shingles and component_id, the smallest doc_id
-    it reaches through links, itself included. A text of fewer than five words is one
+    Returns doc_id, text_hash, text_bytes, n_shingles, root and component_id. ``root`` is the
+    component's own key, one of its shingle sets. component_id is the smallest doc_id a
+    document reaches through links, itself included; ids may be null or shared by components. A text of fewer than five words is one
     shingle; a null text or one without words has none and links with nothing. Rows with a
     null doc_id take part, and get a null component only if no linked document has an id.
     Only ``doc_id`` and ``text`` are read.
@@ -270,10 +271,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "set_id"))
     least = sets.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return sets.join(least, "root", "left").select(
-        "doc_id", *TEXT_KEY, "n_shingles",
+        "doc_id", *TEXT_KEY, "n_shingles", "root",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate components of the whole ``documents`` table."""
-    return near_duplicates(read(spark, root, "documents", "doc_id", "text")).drop(*TEXT_KEY)
+    return near_duplicates(read(spark, root, "documents", "doc_id", "text")).drop(*TEXT_KEY, "root")

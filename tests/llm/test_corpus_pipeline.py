@@ -31,3 +31,11 @@ def test_stages_keep_columns_and_take_effect(spark):
     assert sum(t.lower() == texts[6] for t in left[1]) + (texts[8] in left[1]) == 1
     assert texts[-1] in left[2] and texts[-1] not in left[3]
     assert all(set(clean) <= kept for kept in left[:4])
+
+
+def test_null_and_shared_ids_lose_no_document(spark):
+    rng = random.Random(22)
+    texts = [sentence(rng, 40) for _ in range(6)]
+    docs = documents(spark, [*texts, texts[0], texts[3]], ids=[None, None, None, 7, 7, 8, None, 9])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
