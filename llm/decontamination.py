@@ -5,6 +5,9 @@ of the window's words. A multi-index over four 16-bit blocks finds every item fi
 within the Hamming radius: eleven differing bits leave at least one block with two or
 fewer, and the index lists each item under all block values that near. Candidates count
 only if the weighted five-word shingles of item and passage reach the similarity.
+
+A text too short for an item's window is compared with the item as a whole, if they share a
+shingle and their lengths allow the similarity.
 """
 
 from __future__ import annotations
@@ -136,15 +139,37 @@ class Items:
         self.windows = []
         sizes = _sizes(max(map(len, self.codes), default=0))
         fits = np.searchsorted(sizes, [len(w) for w in self.codes], "right") - 1
+        self.fit, self.length = sizes[fits], np.array([len(w) for w in self.codes], np.int64)
+        listed = np.array([c for x in self.shingles for c in x], np.uint64)
+        order = np.argsort(listed, kind="stable")
+        self.listed, self.owner = listed[order], np.repeat(np.arange(len(kept)), [len(x) for x in self.shingles])[order]
         for k in np.unique(fits):
             size, items = int(sizes[k]), np.flatnonzero(fits == k)
             ends = [(i, at) for i in items for at in {0, len(self.codes[i]) - size}]
             prints = [BitSums(self.codes[i][at:at + size], self.common, size).windows(size) for i, at in ends]
             self.windows.append((size, np.array(ends), HammingIndex(np.concatenate(prints))))
 
+    def whole_texts(self, words: Words) -> list[list[int]]:
+        """[text, item] where the text is shorter than the item's window but may be similar."""
+        n = np.diff(words.bounds)
+        text, code = shingles_of(words, SHINGLE_WORDS)
+        short = n[text] < self.fit.max()
+        text, code = text[short], code[short]
+        low = np.searchsorted(self.listed, code)
+        count = np.searchsorted(self.listed, code, "right") - low
+        text = np.repeat(text, count)
+        item = self.owner[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(len(text))]
+        other = SHINGLE_WORDS - 1
+        near = (n[text] < self.fit[item]) & (n[text] - other >= SIMILARITY * (self.length[item] - other))
+        return np.unique(np.stack([text[near], item[near]], 1), axis=0).tolist()
+
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """(text, item) -> (similarity, first word) of the best passage in each text."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        for text, item in self.whole_texts(words):
+            value = similarity(self.shingles[item], _shingles(words.code[words.bounds[text]:words.bounds[text + 1]]))
+            if value >= SIMILARITY:
+                best[text, item] = (value, 0)
         sums, seen = {}, set()
         for size, ends, index in self.windows:
             if len(words.code) < size:
