@@ -1,9 +1,9 @@
 """Removal of long byte strings that occur more than once in a collection.
 
-Every byte covered by a 400-byte string that also starts somewhere else goes. This is the
-prefix doubling of suffix-array construction with two savings: ranks are 64-bit hashes
-that Spark groups, so equal strings have equal ranks without a sort of all positions, and
-neighbouring start positions are ranked as one block until they differ.
+Every byte covered by a 400-byte string that also starts somewhere else goes. Strings are
+compared by 64-bit rolling hashes that Spark groups, so no suffix array is built and
+positions are not sorted; neighbouring start positions are compared as one block until they
+differ.
 
 For a block of start positions, ``core`` ranks the string that all its 400-byte windows
 have in common, and ``whole`` the string they cover together. A core that occurs once ends
