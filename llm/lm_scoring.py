@@ -4,7 +4,9 @@ A text is coded bit by bit. Predictors that know the last one to five bytes each
 how often a 1 followed in the training texts. Their predictions are combined in the
 logistic domain with weights gated by how much each has seen. The weights are those that
 fit all training texts best; a last table refines the result by what really happened at
-similar predictions.
+similar predictions. Along each text, mixing adapts: the weights are tried with each factor
+of TRUST, and after every byte Bayes' rule shifts belief to the factors that foretold it.
+A text's probability under this rule is the mean of its probabilities under each factor.
 
 A bit depends on five bytes of context, so six-byte strings carry all that is to be learned
 or scored. Spark adds them up over all texts and joins every different string with the exact
@@ -35,7 +37,10 @@ GATES = 12
 #: A word is rare if fewer than one training token in so many is that word.
 RARE_BELOW = 200_000
 #: So many of the most frequent strings are looked up without a join.
-HELD_STRINGS = 1 << 20
+HELD_STRINGS = 1 << 19
+#: How far a text may turn out to follow the training texts: factors on the mixed prediction.
+TRUST = (0.6, 0.8, 1.0, 1.25)
+_SCORES = [f"score_{k}" for k in range(len(TRUST))]
 #: Rounds over all training strings that the mixing weights take at most.
 ROUNDS = 10
 _LEVELS, _CHUNK = 24, 1 << 21
@@ -189,7 +194,7 @@ def train_mixer(strings: DataFrame) -> Mixer:
             for k in range(len(ORDERS)):
                 slope = n * miss * stretch[:, k]
                 total[:slopes] += np.bincount((bits * _FEATURES + feature[:, k]).ravel(), slope.ravel(), slopes)
-                for j in range(len(ORDERS)):
+                for j in range(k + 1):  # the other half mirrors this one
                     at = bits * square + feature[:, k] * _FEATURES + feature[:, j]
                     total[slopes:-1] += np.bincount(at.ravel(), (slope * (1 - miss) * stretch[:, j]).ravel(), 8 * square)
         return add
@@ -202,10 +207,12 @@ def train_mixer(strings: DataFrame) -> Mixer:
             weights = (weights + best) / 2
             continue
         gain, best, least = least - total[-1], weights, total[-1]
-        if gain <= 1e-5 * least:
+        if gain <= 1e-4 * least:
             break
         slope = total[:slopes].reshape(8, _FEATURES) - (weights - start)
-        weights = weights + np.linalg.solve(total[slopes:-1].reshape(8, _FEATURES, _FEATURES) + np.eye(_FEATURES), slope[..., None])[..., 0]
+        half = total[slopes:-1].reshape(8, _FEATURES, _FEATURES)
+        curvature = half + np.tril(half, -1).transpose(0, 2, 1) + np.eye(_FEATURES)
+        weights = weights + np.linalg.solve(curvature, slope[..., None])[..., 0]
 
     def happened(total, code, n, stretch, feature):
         sign = _signs(code)
@@ -218,26 +225,27 @@ def train_mixer(strings: DataFrame) -> Mixer:
 
 
 def string_scores(model: Mixer, code: np.ndarray, counts: pa.Array) -> np.ndarray:
-    """log10 probability of the last byte of each string, given the bytes before it."""
+    """log10 probability of the last byte of each string, given the bytes before it, by factor of TRUST."""
     sign = _signs(code)
     logit = sign * _mixed(model.weights, *_predictions(counts))
     level = logit + _LEVELS / 2
     below, bits = level.astype(np.int64), np.arange(8)[:, None]
     refined = model.refined[bits, below] * (1 - level + below) + model.refined[bits, below + 1] * (level - below)
-    return -np.logaddexp(0, -sign * (logit + refined) / 2).sum(0) / np.log(10)
+    final = sign * (logit + refined) / 2
+    return np.stack([-np.logaddexp(0, -trust * final).sum(0) for trust in TRUST]) / np.log(10)
 
 
 def scored_strings(strings: DataFrame) -> DataFrame:
-    """(code, n, score) of every string, learned from those with ``n`` above 0."""
+    """(code, n, score_0, ...) of every string, one score for each factor of TRUST, learned from those with ``n`` above 0."""
     table = context_counts(strings)
     model = train_mixer(table)
 
     def score(batches):
         for batch in batches:
             scores = string_scores(model, batch.column("code").to_numpy(), batch.column("counts"))
-            yield pa.RecordBatch.from_arrays([batch.column("code"), batch.column("n"), pa.array(scores)], ["code", "n", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("code"), batch.column("n"), *map(pa.array, scores)], ["code", "n", *_SCORES])
 
-    return materialize(table.mapInArrow(score, "code long, n long, score double"), "string_scores")
+    return materialize(table.mapInArrow(score, ", ".join(["code long, n long", *(f"{k} double" for k in _SCORES)])), "string_scores")
 
 
 def _most_frequent(strings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -245,8 +253,10 @@ def _most_frequent(strings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     sizes = strings.groupBy("n").count().toPandas().sort_values("n", ascending=False)
     beyond = sizes["n"][(sizes["count"].cumsum() > HELD_STRINGS).to_numpy(bool)]
     least = int(beyond.iloc[0]) if len(beyond) else -1
-    held = strings.where(F.col("n") > least).select("code", "score").toPandas().sort_values("code")
-    return least, held["code"].to_numpy(np.uint64), held["score"].to_numpy(float)
+    held = strings.where(F.col("n") > least).select("code", *(F.col(k).cast("float").alias(k) for k in _SCORES)).toArrow()
+    code = held["code"].to_numpy()
+    order = np.argsort(code)
+    return least, code[order].view(np.uint64), np.stack([held[k].to_numpy()[order] for k in _SCORES])
 
 
 def _looked_up(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +295,7 @@ def scored(documents: DataFrame, training: DataFrame, columns: list[str], others
                 strings, bounds = coded(chunk, found)
                 distinct, which = np.unique(strings, return_inverse=True)
                 at, hit = _looked_up(held, distinct)
-                total = np.add.reduceat(np.where(hit, scores[at] if len(held) else 0.0, 0.0)[which], bounds[:-1])
+                total = [np.add.reduceat(np.where(hit, x[at].astype(float) if len(held) else 0.0, 0.0)[which], bounds[:-1]) for x in scores]
                 joined = np.flatnonzero(~hit[which])
                 to_join = pa.ListArray.from_arrays(pa.array(np.searchsorted(joined, bounds).astype(np.int32)), pa.array(strings[joined].view(np.int64)))
                 at, hit = _looked_up(known, found.code)
@@ -294,20 +304,22 @@ def scored(documents: DataFrame, training: DataFrame, columns: list[str], others
                 ends = np.searchsorted(rare, found.bounds).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(chunk.first, texts) for k in ("place", *names)), pa.array(np.diff(found.bounds) + 1),
-                     pa.array(np.bincount(found.text[hit], minlength=texts)), pa.array(sums), pa.array(total), pa.array(np.diff(bounds)),
+                     pa.array(np.bincount(found.text[hit], minlength=texts)), pa.array(sums), *map(pa.array, total), pa.array(np.diff(bounds)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found.code[rare].view(np.int64))), to_join],
-                    ["place", *names, "n_tokens", "n_often", "sum_often", "score", "coded_bytes", "rare", "strings"])
+                    ["place", *names, "n_tokens", "n_often", "sum_often", *_SCORES, "coded_bytes", "rare", "strings"])
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join([*(f"{k} {types[k]}" for k in ("place", *names)), "n_tokens long, n_often long, sum_often double, score double, coded_bytes long, rare array<long>, strings array<long>"])
+    schema = ", ".join([*(f"{k} {types[k]}" for k in ("place", *names)), "n_tokens long, n_often long, sum_often double", *(f"{k} double" for k in _SCORES), "coded_bytes long, rare array<long>, strings array<long>"])
     rows = materialize(rows.mapInArrow(score, schema), "text_scores")
     rare = rows.select("place", F.explode("rare").alias("code")).join(words.where(F.col("n") <= least).select("code", "n"), "code") \
         .groupBy("place").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("sum_rare"))
-    joined = rows.select("place", F.explode("strings").alias("code")).join(strings.where(F.col("n") <= floor).select("code", F.col("score").alias("joined")), "code") \
-        .groupBy("place").agg(F.sum("joined").alias("joined"))
+    joined = rows.select("place", F.explode("strings").alias("code")).join(strings.where(F.col("n") <= floor).select("code", *_SCORES), "code") \
+        .groupBy("place").agg(*(F.sum(k).alias(f"joined_{k}") for k in _SCORES))
     end = training.count()  # every training text has one end
     nought = F.lit(0)
-    rows = rows.join(joined, "place", "left").withColumn("score", F.col("score") + F.coalesce("joined", nought))
+    rows = rows.join(joined, "place", "left").withColumns({k: F.col(k) + F.coalesce(f"joined_{k}", nought) for k in _SCORES})
+    top = F.greatest(*_SCORES)
+    rows = rows.withColumn("score", top + F.log10(sum(F.pow(F.lit(10.0), F.col(k) - top) for k in _SCORES) / len(TRUST)))
     return rows.join(rare, "place", "left").select(
         *(F.col(k).alias(c) for c, k in zip(columns, names)), "n_tokens",
         (F.col("n_often") + F.coalesce("n_rare", nought) + F.lit(int(end > 0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),

@@ -99,7 +99,7 @@ def test_next_byte_probabilities_add_up(spark):
     table = lm_scoring.context_counts(_counted_strings(spark, n)).toArrow().combine_chunks()
     model = lm_scoring.Mixer(rng.random((8, 60)), rng.standard_normal((8, 25)))
     scores = lm_scoring.string_scores(model, table["code"].to_numpy(), table["counts"])
-    assert len(scores) == 256 and np.sum(10 ** scores) == pytest.approx(1, abs=1e-6)
+    assert scores.shape[1] == 256 and np.sum(10 ** scores, 1) == pytest.approx(1, abs=1e-6)
 
 
 def test_context_counts_are_exact(spark):
@@ -126,6 +126,15 @@ def test_joined_strings_score_like_held_ones(spark, monkeypatch):
         assert score() == pytest.approx(held)
 
 
+def test_mixing_adapts_along_a_text(spark):
+    rng = random.Random(20)
+    learned = [sentence(rng, 60) for _ in range(30)]
+    training = documents(spark, learned)
+    texts = documents(spark, [f"{learned[0][:12].strip()} " * n for n in (2, 3, 4)])
+    two, three, four = (r.score for r in lm_scoring.scored(texts, training, ["doc_id"]).orderBy("doc_id").collect())
+    assert four - three > three - two + 1e-4  # the same words again cost less
+
+
 def _ranks() -> bytes:
     """A vocabulary of all bytes and a few merges, made up for the test."""
     tokens = [bytes([i]) for i in range(256)] + [b"ab", b"\n\n", b" a", b"abab"]
