@@ -94,13 +94,23 @@ def _clustered(rows: np.ndarray, k: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
 
 
+def training_sample(known: DataFrame) -> DataFrame:
+    """About TRAINING_TEXTS different (lang, text) rows, chosen by hash; copies count once.
+
+    Every language keeps at least a few texts, however rare it is.
+    """
+    different = known.select("lang", F.xxhash64("text")).distinct()
+    share = min(1.0, TRAINING_TEXTS / max(1, different.count()))
+    few = different.groupBy("lang").count().select("lang", F.greatest(F.lit(share), F.least(F.lit(1.0), 50 / F.col("count"))).alias("most"))
+    return known.join(few, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("most") * 1_000_000) \
+        .select("lang", "text").distinct()
+
+
 def fit_languages(documents: DataFrame) -> LanguageModel | None:
     """Learns from the text and lang of the given rows; None if none has both and a letter."""
     known = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    total = known.count()
-    if not total:
+    if known.isEmpty():
         return None
-    share = min(1.0, TRAINING_TEXTS / total)
     idf = _inverse_frequencies(known)
 
     def count(batches):
@@ -108,11 +118,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel | None:
             rows = [row.astype(np.float32).tobytes() for block in ngram_counts(batch.column("text")) for row in _vectors(block, idf)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "row"])
 
-    # every language keeps at least a few texts, however rare it is
-    ranked = known.withColumn("h", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
-    few = known.groupBy("lang").count().withColumn("most", F.greatest(F.lit(share), F.least(F.lit(1.0), 50 / F.col("count"))))
-    sample = ranked.join(few.select("lang", "most"), "lang").where(F.col("h") < F.col("most") * 1_000_000) \
-        .select("lang", F.lower("text").alias("text")).mapInArrow(count, "lang string, row binary").toPandas()
+    sample = training_sample(known).select("lang", F.lower("text").alias("text")).mapInArrow(count, "lang string, row binary").toPandas()
     if sample.empty:
         return None
     rows = np.stack([np.frombuffer(x, np.float32) for x in sample["row"]])

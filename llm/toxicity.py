@@ -206,15 +206,18 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS) -> dict[str
     return net
 
 
+def training_sample(known: DataFrame) -> DataFrame:
+    """About TRAINING_TEXTS different texts of each label, chosen by hash; copies count once."""
+    counts = {r["toxic"]: r["count"] for r in known.select("toxic", F.xxhash64("text")).distinct().groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    share = F.when(F.col("toxic") == 1, F.lit(TRAINING_TEXTS / counts.get(1, 1))).otherwise(F.lit(TRAINING_TEXTS / counts.get(0, 1)))
+    return known.where(draw < share * 1_000_000).select("text", "toxic").distinct()
+
+
 def fit_toxicity(labelled: DataFrame) -> dict[str, np.ndarray] | None:
     """Trains on a bounded sample of (text, toxic) rows; None if there is no row of one label."""
     known = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= TRAINING_BYTES)).select("text", "toxic")
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
-        return None
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.when(F.col("toxic") == 1, F.lit(TRAINING_TEXTS / counts[1])).otherwise(F.lit(TRAINING_TEXTS / counts[0]))
-    sample = known.where(draw < share * 1_000_000).toPandas().sort_values(["text", "toxic"]).sample(frac=1, random_state=1)
+    sample = training_sample(known).toPandas().sort_values(["text", "toxic"]).sample(frac=1, random_state=1)
     return train(sample["text"].tolist(), sample["toxic"].to_numpy()) if sample["toxic"].nunique() == 2 else None
 
 
