@@ -194,8 +194,8 @@ class WordEncoder:
         bounds = np.searchsorted(start, chunk.offsets)
 
         raw = chunk.data.tobytes()
-        apart = [i for i in range(n) if any(s in raw for s in self.special)
-                 and any(s in raw[chunk.offsets[i]:chunk.offsets[i + 1]] for s in self.special)]
+        found = [s for s in self.special if s in raw]
+        apart = [i for i in range(n) if any(s in raw[chunk.offsets[i]:chunk.offsets[i + 1]] for s in found)] if found else []
         use = np.ones(len(code), bool)
         for i in apart:
             use[bounds[i]:bounds[i + 1]] = False
