@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.samples import training_texts
 from llm.tables import in_fold, read
 from llm.textarrays import text_chunks
 
@@ -95,38 +96,46 @@ def _clustered(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def training_sample(known: DataFrame) -> DataFrame:
-    """About TRAINING_TEXTS different (lang, text) rows, chosen by hash; copies count once.
+    """About TRAINING_TEXTS different (label, text) rows of ``known(lang, text)``, and 50 at least of each language."""
+    share = F.greatest(F.lit(TRAINING_TEXTS) / F.col("total"), F.lit(50) / F.col("own"))
+    return training_texts(known, known.select(F.col("lang").alias("label"), F.xxhash64("text").alias("text_hash")), share)
+
+
+def _sparse_rows(texts: DataFrame, idf: np.ndarray) -> pa.Table:
+    """(label, slots, weights) of the filled slots of every text's vector."""
+    def count(batches):
+        for batch in batches:
+            slots, weights = [], []
+            for block in ngram_counts(batch.column("text")):
+                for row in _vectors(block, idf):
+                    filled = np.flatnonzero(row)
+                    slots.append(filled.astype(np.int16).tobytes())
+                    weights.append(row[filled].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(slots, pa.binary()), pa.array(weights, pa.binary())], ["label", "slots", "weights"])
+
+    return texts.mapInArrow(count, "label string, slots binary, weights binary").toArrow()
 
-    Every language keeps at least a few texts, however rare it is.
-    """
-    different = known.select("lang", F.xxhash64("text")).distinct()
-    share = min(1.0, TRAINING_TEXTS / max(1, different.count()))
-    few = different.groupBy("lang").count().select("lang", F.greatest(F.lit(share), F.least(F.lit(1.0), 50 / F.col("count"))).alias("most"))
-    return known.join(few, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("most") * 1_000_000) \
-        .select("lang", "text").distinct()
+
+def _dense(rows: pa.Table) -> np.ndarray:
+    out = np.zeros((rows.num_rows, SLOTS), np.float32)
+    for i, (slots, weights) in enumerate(zip(rows["slots"].to_pylist(), rows["weights"].to_pylist())):
+        out[i, np.frombuffer(slots, np.int16)] = np.frombuffer(weights, np.float32)
+    return out
 
 
 def fit_languages(documents: DataFrame) -> LanguageModel | None:
     """Learns from the text and lang of the given rows; None if none has both and a letter."""
     known = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    if known.isEmpty():
+    sample = training_sample(known)
+    if sample.isEmpty():
         return None
     idf = _inverse_frequencies(known)
-
-    def count(batches):
-        for batch in batches:
-            rows = [row.astype(np.float32).tobytes() for block in ngram_counts(batch.column("text")) for row in _vectors(block, idf)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "row"])
-
-    sample = training_sample(known).select("lang", F.lower("text").alias("text")).mapInArrow(count, "lang string, row binary").toPandas()
-    if sample.empty:
-        return None
-    rows = np.stack([np.frombuffer(x, np.float32) for x in sample["row"]])
-    lang = sample["lang"].to_numpy(str)
-    found = [(name, _clustered(rows[lang == name], CENTROIDS)) for name in np.unique(lang)]
-    centroids = np.concatenate([c for _, c in found]).astype(np.float32)
-    best = np.max(rows @ centroids.T, axis=1)
-    return LanguageModel(idf, centroids, np.repeat([n for n, _ in found], [len(c) for _, c in found]), REJECT_BELOW * float(np.quantile(best, 0.01)))
+    rows = _sparse_rows(sample.select("label", F.lower("text").alias("text")), idf).sort_by([("label", "ascending"), ("slots", "ascending"), ("weights", "ascending")])
+    label = rows["label"].to_numpy().astype(str)
+    found = {name: _clustered(_dense(rows.filter(pa.array(label == name))), CENTROIDS) for name in np.unique(label)}
+    centroids = np.concatenate(list(found.values())).astype(np.float32)
+    best = np.concatenate([np.max(_dense(rows.slice(i, _ROWS)) @ centroids.T, axis=1) for i in range(0, rows.num_rows, _ROWS)])
+    return LanguageModel(idf, centroids, np.repeat(list(found), [len(c) for c in found.values()]), REJECT_BELOW * float(np.quantile(best, 0.01)))
 
 
 def identified(documents: DataFrame, model: LanguageModel | None, columns: list[str]) -> DataFrame:

@@ -91,12 +91,12 @@ def balanced_multipliers(counts: DataFrame, goals: DataFrame) -> DataFrame:
 def _large_copies(rows: DataFrame) -> DataFrame:
     """(source_key, large, rest): copies of the few largest documents of each source.
 
-    Longest first, each rounding passes its error to the next document. There are at most
+    Longest first, then by doc_id and text, each rounding passes its error to the next document. There are at most
     1 / LARGE_SHARE of them in a source.
     """
     rate = F.col("target") / F.col("source_size")
     listed = rows.groupBy("source_key", "target", "source_size").agg(
-        F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("items"))
+        F.sort_array(F.collect_list(F.struct("size", "doc_id", *TEXT_KEY, "place")), asc=False).alias("items"))
     start = F.struct(F.lit(0.0).alias("error"), F.lit(0).cast("long").alias("words"), F.array().cast("array<struct<place:long,copies:int>>").alias("done"))
 
     def take(state, item):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.samples import training_texts
 from llm.tables import in_fold, read
 from llm.textarrays import LOWER, mix, text_chunks, words_of
 
@@ -206,19 +207,21 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS) -> dict[str
     return net
 
 
-def training_sample(known: DataFrame) -> DataFrame:
-    """About TRAINING_TEXTS different texts of each label, chosen by hash; copies count once."""
-    counts = {r["toxic"]: r["count"] for r in known.select("toxic", F.xxhash64("text")).distinct().groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.when(F.col("toxic") == 1, F.lit(TRAINING_TEXTS / counts.get(1, 1))).otherwise(F.lit(TRAINING_TEXTS / counts.get(0, 1)))
-    return known.where(draw < share * 1_000_000).select("text", "toxic").distinct()
+def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """About TRAINING_TEXTS different (label, text) rows of each label.
+
+    Only hashes of the texts meet the labels, by doc_id.
+    """
+    short = documents.where(F.octet_length("text") <= TRAINING_BYTES)
+    keys = short.select("doc_id", F.xxhash64("text").alias("text_hash")) \
+        .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label")), "doc_id").select("label", "text_hash")
+    return training_texts(short, keys, F.lit(TRAINING_TEXTS) / F.col("own"))
 
 
-def fit_toxicity(labelled: DataFrame) -> dict[str, np.ndarray] | None:
-    """Trains on a bounded sample of (text, toxic) rows; None if there is no row of one label."""
-    known = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= TRAINING_BYTES)).select("text", "toxic")
-    sample = training_sample(known).toPandas().sort_values(["text", "toxic"]).sample(frac=1, random_state=1)
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy()) if sample["toxic"].nunique() == 2 else None
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | None:
+    """Trains on a bounded sample of ``documents(doc_id, text)`` by ``labels(doc_id, toxic)``; None if only one label has a text."""
+    sample = training_sample(documents, labels).toPandas().sort_values(["text", "label"]).sample(frac=1, random_state=1)
+    return train(sample["text"].tolist(), sample["label"].to_numpy()) if sample["label"].nunique() == 2 else None
 
 
 def scored(documents: DataFrame, net: dict[str, np.ndarray] | None) -> DataFrame:
@@ -244,5 +247,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = in_fold(4, 2)
     documents = read(spark, root, "documents", "doc_id", "text")
     labels = read(spark, root, "labels", "doc_id", "toxic")
-    net = fit_toxicity(documents.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    net = fit_toxicity(documents.where(~held_out), labels)
     return scored(documents, net).withColumn("held_out", held_out)

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.sources.sinks import materialize
+from llm.samples import drawn_by_hash
 from llm.tables import read
 
 #: (verdict, host and path prefix). A rule fits its host and all subdomains; the longest wins.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: The trees are fitted on about this many labelled URLs at most, chosen by hash.
 TRAINING_URLS = 20_000
+#: Parts that the URLs under one host suffix are dealt in.
+SUFFIX_PARTS = 32
 FEATURES = ["length", "host_length", "depth", "host_labels", "digit_ratio", "hyphens", "entropy",
             "parameters", "suffix_length", "suffix_share", "has_extension", "has_fragment"]
 
@@ -68,7 +71,10 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "has_extension": F.col("path").rlike(r"\.[A-Za-z0-9]+$").cast("int"), "has_fragment": F.instr(url, "#").cast("boolean").cast("int")})
     total = max(rows.count(), 1)
     uses = rows.groupBy("suffix").agg((F.count("*") / total).alias("suffix_share"))
-    return rows.join(uses, "suffix")
+    # a common suffix is dealt in parts, so its URLs never meet in one task
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SUFFIX_PARTS - 1).cast("long")))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("url"), F.lit(SUFFIX_PARTS)))
+    return rows.join(uses.select("suffix", "suffix_share", parts.alias("part")), ["suffix", "part"]).drop("part")
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -88,7 +94,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
         return rows.select(*result, F.coalesce("by_rule", F.lit(next(iter(labels), "allow"))).alias("verdict"),
                            F.lit(None).cast("double").alias("block_score"))
     share = min(1.0, TRAINING_URLS / sum(labels.values()))
-    chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = drawn_by_hash(F.xxhash64("url"), F.lit(share))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     sample = vectors.transform(rows.where(F.col("rule").isNotNull() & chosen)) \
         .select("features", (F.col("by_rule") == "block").cast("double").alias("label"))

@@ -59,6 +59,14 @@ def test_url_rules(spark):
     assert judged_urls(pages.where("false")).count() == 0
 
 
+def test_large_documents_of_one_size_mix_alike_in_any_layout(spark):
+    rng = random.Random(8)
+    table = documents(spark, [sentence(rng, 500) for _ in range(40)] + [sentence(rng, 5) for _ in range(20)], sources=["a", "b", "b"] * 20)
+    mixes = [sorted(map(str, mixed_documents(table.repartition(n, "rank", "text").sortWithinPartitions(*order)).collect()))
+             for n, order in [(1, ["doc_id"]), (1, ["text"]), (7, ["size"])]]
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     texts = [sentence(rng, rng.choice([3, 30, 90, 200])) for _ in range(900)] + [sentence(rng, 3000), None, ""]

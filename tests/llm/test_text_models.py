@@ -44,7 +44,7 @@ def test_toxicity_on_unseen_texts(spark):
     rows = toxicity.scored(documents(spark, texts[400:] + [None, ""]), net).orderBy("doc_id").collect()
     assert np.mean([r.predicted == bad for r, bad in zip(rows, label[400:])]) > 0.9
     assert [r.score for r in rows[-2:]] == [0, 0]
-    assert toxicity.fit_toxicity(spark.createDataFrame([("a", 0)], "text string, toxic int")) is None
+    assert toxicity.fit_toxicity(documents(spark, ["a"]), spark.createDataFrame([(0, 0)], "doc_id long, toxic int")) is None
 
 
 def test_toxicity_gradients():
