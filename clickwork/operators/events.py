@@ -6,13 +6,13 @@ duplicates, within the session and within the user. Duplicates are numbered,
 not removed.
 
 Numbering is the expensive part at scale, because one user (a crawler) can hold
-a large share of all rows. Instead of one window per user, rows are
-hash-partitioned once by (user, UTC day):
+a large share of all rows. Rows are hash-partitioned once by user and time slice
+(see ``slices``): only busy users have more than one slice, and their user and
+session numbers are counted within a slice and shifted by the rows of earlier
+ones. Duplicates share their timestamp, so they never leave a slice.
 
-* duplicates share their timestamp, so numbering by event hash stays inside a day;
-* user and session numbers are counted inside the day and shifted by the
-  number of rows on earlier days, taken from a per-(user, day) aggregate that is
-  tiny next to the events and joins back without moving them again.
+Roll-ups that only need an order, not the numbers, take the events unnumbered:
+then nothing is shuffled before their own partial aggregation.
 
 Ordering is ``(event_timestamp, event_id)`` everywhere, so results do not
 depend on partitioning or task order.
@@ -23,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwork.functions.keys import MICROS_PER_DAY, event_hash, session_key, url_click_id
+from clickwork.functions.keys import event_hash, session_key, url_click_id
+from clickwork.operators.slices import MOST_ROWS, in_slices, time_slices
+from clickwork.sources.sinks import materialize
 
 # Columns that break timestamp ties between exact-duplicate candidates, then a hash
 # of the event content, so the numbering does not depend on task order.
@@ -72,58 +74,55 @@ def attach_ad_campaigns(events: DataFrame, lookup: DataFrame) -> DataFrame:
             .drop("_gkey", "_ad_campaign_name"))
 
 
-def number_events(df: DataFrame, tiebreak: tuple[str, ...] = DUPLICATE_TIEBREAK) -> DataFrame:
+def _tie_columns(df: DataFrame, tiebreak: tuple[str, ...]) -> list[str]:
+    return [c for c in (*tiebreak, *CONTENT_COLUMNS) if c in df.columns]
+
+
+def number_events(df: DataFrame, tiebreak: tuple[str, ...] = DUPLICATE_TIEBREAK, most_rows: int = MOST_ROWS) -> DataFrame:
     """Add ``event_number``, ``event_id``, ``session_event_number``, ``user_event_number``.
 
-    Needs ``primary_user_id``, ``full_session_id``, ``_h`` (event hash) and ``_ts``
-    (epoch micros).
+    Needs ``primary_user_id``, ``full_session_id``, ``_h`` (event hash) and
+    ``event_micros``. No task numbers more than about ``most_rows`` rows of a user.
     """
-    day = F.floor(F.col("event_micros") / F.lit(MICROS_PER_DAY))
-    df = df.withColumn("_day", day).repartition("primary_user_id", "_day")
-    # rows per (user, day, session) -> offsets from earlier days; computed from the
-    # repartitioned rows before any window, so it reuses the same shuffle output
-    per_sd = df.groupBy("primary_user_id", "_day", "full_session_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    before = Window.unboundedPreceding
-    s_off = F.sum("_n").over(Window.partitionBy("primary_user_id", "full_session_id")
-                             .orderBy("_day").rangeBetween(before, -1))
-    per_sd = per_sd.withColumn("_s_off", F.coalesce(s_off, F.lit(0)))
-    per_day = per_sd.groupBy("primary_user_id", "_day").agg(
-        F.sum("_n").alias("_day_n"),
-        # only sessions continuing from an earlier day carry an offset: a few per day
-        F.map_from_entries(F.filter(F.collect_list(F.struct("full_session_id", "_s_off")),
-                                    lambda e: e["_s_off"] > 0)).alias("_s_offsets"))
-    u_off = F.sum("_day_n").over(Window.partitionBy("primary_user_id").orderBy("_day")
-                                 .rangeBetween(before, -1))
-    per_day = per_day.select("primary_user_id", "_day", "_s_offsets",
-                             F.coalesce(u_off, F.lit(0)).alias("_u_off"))
+    user = ["primary_user_id", "_slice"]
+    slices = time_slices(df, ["primary_user_id"], "event_micros", most_rows)
+    df = in_slices(df, slices, ["primary_user_id"], "event_micros").repartition(*user)
 
     ties = [F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]
     # last, a hash of the parts that can still differ between rows with one event hash
     content = [F.col(c) for c in CONTENT_COLUMNS if c in df.columns]
     if content:
         ties.append(F.xxhash64(*content))
-    dup_w = Window.partitionBy("primary_user_id", "_day", "_h").orderBy("event_micros", *ties)
-    df = (df.withColumn("event_number", F.row_number().over(dup_w))
-          .withColumn("event_id", F.concat("_h", F.lit("_"), F.col("event_number").cast("string"))))
-
-    order = [F.col("event_micros"), F.col("event_id")]
-    user_w = Window.partitionBy("primary_user_id", "_day").orderBy(*order)
-    sess_w = Window.partitionBy("primary_user_id", "_day", "full_session_id").orderBy(*order)
-    df = (df.withColumn("_u_local", F.row_number().over(user_w))
-          .withColumn("_s_local", F.row_number().over(sess_w)))
-    df = df.join(per_day, ["primary_user_id", "_day"], "left")
-    s_shift = F.coalesce(F.element_at("_s_offsets", F.col("full_session_id")), F.lit(0))
-    return (df.withColumn("session_event_number", (F.col("_s_local") + s_shift).cast("int"))
-            .withColumn("user_event_number", (F.col("_u_local") + F.col("_u_off")).cast("int"))
-            .withColumn("event_number", F.col("event_number").cast("int"))
-            .drop("_day", "_u_local", "_s_local", "_s_offsets", "_u_off"))
+    number = F.row_number().over(Window.partitionBy(*user, "_h").orderBy("event_micros", *ties))
+    numbered = df.withColumn("event_number", number) \
+        .withColumn("event_id", F.concat("_h", F.lit("_"), F.col("event_number").cast("string")))
+    order = ["event_micros", "event_id"]
+    numbered = numbered.withColumns({
+        "user_event_number": F.row_number().over(Window.partitionBy(*user).orderBy(*order)),
+        "session_event_number": F.row_number().over(Window.partitionBy(*user, "full_session_id").orderBy(*order))})
+    if slices is None:
+        return numbered.drop("_slice")
+
+    busy = df.join(F.broadcast(slices.select("primary_user_id").distinct()), "primary_user_id", "left_semi")
+    counts = materialize(busy.groupBy(*user, "full_session_id").agg(F.count("*").alias("_n")), "slice_counts")
+
+    def earlier(*keys: str) -> Column:
+        return F.sum("_n").over(Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1))
+
+    of_user = counts.groupBy(*user).agg(F.sum("_n").alias("_n")).select(*user, earlier("primary_user_id").alias("_user_before"))
+    # only sessions that go on from an earlier slice have a row here
+    of_session = counts.select(*user, "full_session_id", earlier("primary_user_id", "full_session_id").alias("_session_before")) \
+        .where("_session_before > 0")
+    shifted = numbered.join(of_user, user, "left").join(of_session, [*user, "full_session_id"], "left")
+    return shifted.withColumns({
+        f"{k}_event_number": (F.col(f"{k}_event_number") + F.coalesce(f"_{k}_before", F.lit(0))).cast("int") for k in ("user", "session")
+    }).drop("_slice", "_user_before", "_session_before")
 
 
 def key_events(flat: DataFrame, identity: DataFrame, domains: DataFrame | None = None,
                ads_lookup: DataFrame | None = None,
                extra_columns: dict[str, Column] | None = None,
-               corrected: bool = False) -> DataFrame:
+               corrected: bool = False, numbered: bool = True) -> DataFrame:
     """The enriched event table from flat events and the stitched identity.
 
     Inner join on the device: rows without a device drop out. ``domains`` adds
@@ -131,6 +130,10 @@ def key_events(flat: DataFrame, identity: DataFrame, domains: DataFrame | None =
     before keys and numbers are made; ``extra_columns`` adds caller columns such
     as a content grouping. ``event_timestamp`` stays a TIMESTAMP; the internal
     ``event_micros`` holds its epoch microseconds.
+
+    With ``numbered`` false the three numbers are left out, and ``event_id`` is a
+    struct of the event hash and a hash of the content, which sorts events as
+    the ids do but costs no shuffle.
     """
     ident = identity.select("ig_user_pseudo_id", "primary_user_id", "shared_users")
     df = flat.join(ident, flat["user_pseudo_id"] == ident["ig_user_pseudo_id"]).drop("ig_user_pseudo_id")
@@ -152,7 +155,10 @@ def key_events(flat: DataFrame, identity: DataFrame, domains: DataFrame | None =
         df = df.withColumns(extra_columns)
     if domains is not None:
         df = attach_referring_domain(df, domains)
-    df = number_events(df)
+    if numbered:
+        df = number_events(df)
+    else:
+        df = df.withColumn("event_id", F.struct("_h", F.xxhash64(*_tie_columns(df, DUPLICATE_TIEBREAK)).alias("content")))
     return df.withColumn("event_name", scroll_name(corrected)).drop("_h")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwork.functions.params import INT, param
+from clickwork.operators.slices import MOST_ROWS, in_slices, time_slices
 
 
 def _ts_micros(df: DataFrame):
@@ -57,11 +58,10 @@ def stitch_identity(events: DataFrame) -> DataFrame:
 def identity_graph_ranked(events: DataFrame) -> DataFrame:
     """Per device, every (device, login) pair seen last; NULL logins and ties kept."""
     pairs = device_logins(events)
-    w = Window.partitionBy("user_pseudo_id")
-    return (pairs.withColumn("device_last", F.max("last_ts").over(w))
-            .where(F.col("last_ts") == F.col("device_last"))
-            .select(F.col("user_pseudo_id").alias("ig_user_pseudo_id"),
-                    F.col("user_id").alias("primary_user_id")))
+    last = pairs.groupBy(F.col("user_pseudo_id").alias("ig_user_pseudo_id")).agg(F.max("last_ts").alias("device_last"))
+    # the time is part of the join key, so the rows without a device spread over tasks
+    seen_last = pairs["user_pseudo_id"].eqNullSafe(last["ig_user_pseudo_id"]) & (pairs["last_ts"] == last["device_last"])
+    return pairs.join(last, seen_last).select("ig_user_pseudo_id", F.col("user_id").alias("primary_user_id"))
 
 
 def shared_device_histogram(identity: DataFrame) -> DataFrame:
@@ -89,38 +89,36 @@ def cross_device_users(export: DataFrame, identity: DataFrame) -> DataFrame:
         .where(F.col("devices") >= 2))
 
 
-def session_user_id(export: DataFrame) -> DataFrame:
+def session_user_id(export: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """Each row's user: own login, else the next login in its session, else the device.
 
     The next login is the smallest (timestamp, login) at or after the row among the
     session's logged-in rows. It is found in two bounded passes so that a huge
     session (all consent-denied rows form one) never becomes one window:
 
-    1. within (session, UTC day), a running minimum in descending time order;
-    2. across days, the first login of each later day, from a per-(session, day)
-       aggregate whose window is bounded by the number of days.
+    1. within (session, time slice), a running minimum in descending time order;
+    2. across slices, the first login of each later slice, from an aggregate with
+       one row per session and slice.
     """
     ts = F.col("event_timestamp")
     sid = F.coalesce(param("ga_session_id", INT), F.lit(0))
-    group = F.when(F.col("user_pseudo_id").isNull(), F.lit(None).cast("string")).otherwise(
+    group = F.when(F.col("user_pseudo_id").isNull(), F.lit("")).otherwise(
         F.concat_ws("\u0001", "stream_id", "user_pseudo_id", sid.cast("string")))
     rows = export.select(
         "user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id", "user_id",
-        group.alias("grp"),
-        F.floor(ts / F.lit(86_400_000_000)).alias("day"),
-    )
+        group.alias("grp"))
+    rows = in_slices(rows, time_slices(rows, ["grp"], "event_timestamp", most_rows), ["grp"], "event_timestamp")
     login = F.when(F.col("user_id").isNotNull(), F.struct(ts.alias("t"), F.col("user_id").alias("u")))
-    rows = rows.repartition("grp", "day")
-    in_day = Window.partitionBy("grp", "day").orderBy(ts.desc()).rangeBetween(
+    rows = rows.repartition("grp", "_slice")
+    in_slice = Window.partitionBy("grp", "_slice").orderBy(ts.desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("next_in_day", F.min(login).over(in_day))
-    day_first = rows.groupBy("grp", "day").agg(F.min(login).alias("first_login"))
-    later = Window.partitionBy("grp").orderBy(F.col("day").desc()).rowsBetween(
+    rows = rows.withColumn("next_in_slice", F.min(login).over(in_slice))
+    slice_first = rows.groupBy("grp", "_slice").agg(F.min(login).alias("first_login"))
+    later = Window.partitionBy("grp").orderBy(F.col("_slice").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = day_first.select("grp", "day", F.min("first_login").over(later).alias("next_day_login"))
-    out = rows.join(carry, rows["grp"].eqNullSafe(carry["grp"]) & (rows["day"] == carry["day"]),
-                    "left")
-    nxt = F.coalesce(F.col("next_in_day"), F.col("next_day_login"))
+    carry = slice_first.select("grp", "_slice", F.min("first_login").over(later).alias("next_slice_login"))
+    out = rows.join(carry, (rows["grp"] == carry["grp"]) & (rows["_slice"] == carry["_slice"]), "left")
+    nxt = F.coalesce(F.col("next_in_slice"), F.col("next_slice_login"))
     return out.select(
         rows["user_pseudo_id"], rows["event_timestamp"], rows["event_name"],
         rows["event_bundle_sequence_id"], rows["user_id"],

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwork.functions.keys import MICROS_PER_DAY
 from clickwork.functions.ordered import first_non_null
+from clickwork.operators.slices import MOST_ROWS, in_slices, time_slices
 
 VIEW_EVENTS = ("page_view", "screen_view")
 ORDER = ["event_micros", "event_id"]
@@ -21,43 +21,42 @@ def page_views(events: DataFrame, date: str | None = None) -> DataFrame:
                         "page_location", "page_title")
 
 
-def page_paths(views: DataFrame) -> DataFrame:
+def page_paths(views: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """Each view with its position in the session and its prior and next page.
 
     A session can be very long (a device without session ids collects all its
-    views in one), so it is not one window. Views are windowed inside
-    (session, UTC day); a per-(session, day) table holds each day's view count
-    and its first and last view, and a window over that table (bounded by the
-    session's active days) gives the offset of earlier days and the neighbours
-    across midnight. ``views`` is read twice, so pass a written table when it is
-    expensive to compute. A neighbour with a NULL location or title shows as
+    views in one), so it is not one window. Views are windowed inside (session,
+    time slice); a per-slice table holds each slice's view count and its first and
+    last view, and a window over that table gives the offset of earlier slices and
+    the neighbours across a cut. ``views`` is read several times, so pass a written
+    table when it is expensive to compute. A neighbour with a NULL location or title shows as
     ENTRANCE / EXIT too.
     """
-    day = F.floor(F.col("event_micros") / F.lit(MICROS_PER_DAY))
-    v = views.withColumn("_day", day)
+    slices = time_slices(views, ["full_session_id"], "event_micros", most_rows)
+    v = in_slices(views, slices, ["full_session_id"], "event_micros")
     page = F.struct(F.col("page_location").alias("loc"), F.col("page_title").alias("title"))
     order = F.struct(*[F.col(c) for c in ORDER])
-    w = Window.partitionBy("full_session_id", "_day").orderBy(*ORDER)
+    w = Window.partitionBy("full_session_id", "_slice").orderBy(*ORDER)
     local = v.select(
         "event_id", "full_session_id", "primary_user_id", "event_micros", "page_location",
-        "page_title", "_day",
+        "page_title", "_slice",
         F.row_number().over(w).alias("_rn"),
         F.lag(page).over(w).alias("_prev"),
         F.lead(page).over(w).alias("_next"))
-    per_day = v.groupBy("full_session_id", "_day").agg(
+    per_slice = v.groupBy("full_session_id", "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(page, order).alias("_first"),
         F.max_by(page, order).alias("_last"))
-    dw = Window.partitionBy("full_session_id").orderBy("_day")
-    per_day = per_day.select(
-        "full_session_id", "_day",
-        F.coalesce(F.sum("_n").over(dw.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    across = Window.partitionBy("full_session_id").orderBy("_slice")
+    per_slice = per_slice.select(
+        "full_session_id", "_slice",
+        F.coalesce(F.sum("_n").over(across.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"),
-        F.lag("_last").over(dw).alias("_prev_day"),
-        F.lead("_first").over(dw).alias("_next_day"))
-    j = local.join(per_day, ["full_session_id", "_day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
-    nxt = F.coalesce(F.col("_next"), F.col("_next_day"))
+        F.lag("_last").over(across).alias("_prev_slice"),
+        F.lead("_first").over(across).alias("_next_slice"))
+    j = local.join(per_slice, ["full_session_id", "_slice"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_slice"))
+    nxt = F.coalesce(F.col("_next"), F.col("_next_slice"))
     return j.select(
         "event_id", "full_session_id", "primary_user_id",
         F.col("event_micros").alias("event_timestamp"),
@@ -99,7 +98,7 @@ def user_segments(events: DataFrame, attributed_sessions: DataFrame) -> DataFram
         F.bool_or(F.coalesce(name == "add_to_cart", F.lit(False))).alias("userSegment_addedItemsToCart"))
     medium = F.col("last_non_direct_attribution")["session_manual_medium"]
     from_sessions = attributed_sessions.groupBy("primary_user_id").agg(
-        F.bool_or(F.coalesce(medium == "cpc", F.lit(False))).alias("userSegment_visitedFromCPC"))
+        F.bool_or(medium == "cpc").alias("userSegment_visitedFromCPC"))
     both = from_events.join(from_sessions, "primary_user_id")
     return both.select(
         "primary_user_id", "userSegment_three_plus_pageviews", "userSegment_visitedFromCPC",

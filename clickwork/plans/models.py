@@ -30,7 +30,7 @@ def _daily_sessions(spark, root, keys=()):
 
 
 def _daily_users(spark, root):
-    b = session_rollup(pipeline.keyed_events(spark, root, with_domains=False), parts=("bounds",))
+    b = session_rollup(pipeline.keyed_events(spark, root, with_domains=False, numbered=False), parts=("bounds",))
     return b.groupBy("session_date").agg(F.count_distinct("primary_user_id").alias("users"))
 
 
@@ -141,7 +141,7 @@ def propensity_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def _snapshots(spark, root):
     from clickwork.operators.users import user_snapshots
-    ev = pipeline.keyed_events(spark, root, with_domains=False, corrected=True)
+    ev = pipeline.keyed_events(spark, root, with_domains=False, corrected=True, numbered=False)
     return user_snapshots(ev, 10)
 
 
@@ -159,7 +159,7 @@ WHERE date_diff('day', first_session_date, DATE '{RUN_DATE}') > 30
 
 
 def _session_conversions(spark, root):
-    ev = pipeline.keyed_events(spark, root, with_domains=False)
+    ev = pipeline.keyed_events(spark, root, with_domains=False, numbered=False)
     return session_rollup(ev, parts=("bounds", "engagement"))
 
 

@@ -36,11 +36,12 @@ def referral_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_events(spark: SparkSession, root: str, with_domains: bool = True,
-                 ads_lookup: DataFrame | None = None, corrected: bool = False) -> DataFrame:
-    """The enriched event table of a warehouse folder."""
+                 ads_lookup: DataFrame | None = None, corrected: bool = False,
+                 numbered: bool = True) -> DataFrame:
+    """The enriched event table of a warehouse folder; roll-ups take it unnumbered."""
     dom = referral_domains(spark, root) if with_domains else None
     # written once: both the event branch and the offset branch of the numbering
     # read it, and the written table carries size statistics for the join choice
     ident = materialize(stitched_identity(spark, root), "stitched_identity")
     return events.key_events(flat_events(spark, root), ident,
-                             domains=dom, ads_lookup=ads_lookup, corrected=corrected)
+                             domains=dom, ads_lookup=ads_lookup, corrected=corrected, numbered=numbered)

@@ -16,18 +16,18 @@ from clickwork.sources.sinks import materialize
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The user table, literal rules."""
-    return users.user_profiles(pipeline.keyed_events(spark, root, with_domains=False))
+    return users.user_profiles(pipeline.keyed_events(spark, root, with_domains=False, numbered=False))
 
 
 def user_profiles_corrected(spark: SparkSession, root: str) -> DataFrame:
     """The user table with latest most-recent fields and both scroll forms counted."""
-    return users.user_profiles(pipeline.keyed_events(spark, root, with_domains=False, corrected=True),
+    return users.user_profiles(pipeline.keyed_events(spark, root, with_domains=False, corrected=True, numbered=False),
                                corrected=True)
 
 
 def user_activity_totals(spark: SparkSession, root: str) -> DataFrame:
     """Dates and core counters per stitched user."""
-    return users.user_activity_totals(pipeline.keyed_events(spark, root, with_domains=False))
+    return users.user_activity_totals(pipeline.keyed_events(spark, root, with_domains=False, numbered=False))
 
 
 USER_ACTIVITY_TOTALS_SQL = f"""
@@ -54,7 +54,7 @@ FROM keyed GROUP BY 1
 
 def user_snapshots(spark: SparkSession, root: str, age_days: int = 10) -> DataFrame:
     """Profiles as of ten days after each user's first session."""
-    return users.user_snapshots(pipeline.keyed_events(spark, root, with_domains=False, corrected=True),
+    return users.user_snapshots(pipeline.keyed_events(spark, root, with_domains=False, corrected=True, numbered=False),
                                 age_days)
 
 
@@ -95,7 +95,7 @@ FROM paths GROUP BY 1, 2
 
 def session_segments(spark: SparkSession, root: str) -> DataFrame:
     """Thank-you page, outside-US and combined flags per session."""
-    return paths.session_segments(pipeline.keyed_events(spark, root, with_domains=False))
+    return paths.session_segments(pipeline.keyed_events(spark, root, with_domains=False, numbered=False))
 
 
 SESSION_SEGMENTS_SQL = f"""
@@ -114,7 +114,7 @@ FROM s
 
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Views, cost-per-click, cart and combined flags per user."""
-    ev = materialize(pipeline.keyed_events(spark, root), "keyed_events")
+    ev = materialize(pipeline.keyed_events(spark, root, numbered=False), "keyed_events")
     attributed = attribute(materialize(session_rollup(ev, parts=("touches",)), "session_touches"))
     return paths.user_segments(ev, attributed)
 

@@ -20,12 +20,13 @@ def test_url_parts_with_empty_values(spark):
     assert [(r.host, r.id) for r in rows] == [("", None), (None, None), ("h.com", None), ("h.com", "q#f"), (None, None)]
 
 
-def test_user_segments_are_never_null(spark):
+def test_user_segments(spark):
+    # a user none of whose sessions has a medium has no answer to whether one came by cost-per-click
     events = spark.createDataFrame([("a", None), ("b", "add_to_cart"), ("b", None)] + [("c", "page_view")] * 3, "primary_user_id string, event_name string")
     attributed = spark.createDataFrame([("a", (None,)), ("b", ("cpc",)), ("c", ("email",))],
                                        "primary_user_id string, last_non_direct_attribution struct<session_manual_medium string>")
     got = {r[0]: tuple(r)[1:] for r in paths.user_segments(events, attributed).collect()}
-    assert got == {"a": (False, False, False, False), "b": (False, True, True, True), "c": (True, False, False, True)}
+    assert got == {"a": (False, None, False, False), "b": (False, True, True, True), "c": (True, False, False, True)}
 
 
 def _ads_tables(spark):
