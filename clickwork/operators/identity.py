@@ -33,8 +33,13 @@ def identity_graph(events: DataFrame) -> DataFrame:
     A device that never logged in keeps a row with a NULL login and 0 users; rows
     without a device form one NULL device.
     """
+    return graph_of_logins(device_logins(events))
+
+
+def graph_of_logins(logins: DataFrame) -> DataFrame:
+    """The identity graph from (device, login, latest timestamp) rows, which can be stored and merged."""
     login = F.col("user_id")
-    return device_logins(events).groupBy("user_pseudo_id").agg(
+    return logins.groupBy("user_pseudo_id").agg(
         F.max_by(login, F.when(login.isNotNull(), F.struct("last_ts", "user_id"))).alias("user_id"),
         F.count(login).alias("shared_users"),
     )
@@ -47,8 +52,12 @@ def shared_devices(graph: DataFrame) -> DataFrame:
 
 def stitch_identity(events: DataFrame) -> DataFrame:
     """``ig_user_pseudo_id``, ``primary_user_id`` (latest login, else device), ``shared_users``."""
-    g = identity_graph(events)
-    return g.select(
+    return stitched(identity_graph(events))
+
+
+def stitched(graph: DataFrame) -> DataFrame:
+    """The stitched identity of an identity graph."""
+    return graph.select(
         F.col("user_pseudo_id").alias("ig_user_pseudo_id"),
         F.coalesce("user_id", "user_pseudo_id").alias("primary_user_id"),
         "shared_users",
