@@ -15,6 +15,8 @@ into forecasts by a second grouped pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 MODEL_FIELDS = ("last_date DATE, last_index BIGINT, intercept DOUBLE, slope DOUBLE, "
                 "weekday ARRAY<DOUBLE>, phi ARRAY<DOUBLE>, sigma DOUBLE, last_resid ARRAY<DOUBLE>, "
-                "n_obs BIGINT, ar_order INT, aic DOUBLE")
+                "n_obs BIGINT, ar_order INT, aic DOUBLE, differencing INT, last_value DOUBLE")
 
 
 def _yule_walker(r: np.ndarray, p: int) -> tuple[np.ndarray, float]:
@@ -42,10 +44,16 @@ def _yule_walker(r: np.ndarray, p: int) -> tuple[np.ndarray, float]:
     return phi, max(var, 1e-12)
 
 
-def fit_one(values: np.ndarray, dates: pd.DatetimeIndex) -> dict:
-    """Fit trend + weekday + AR(p) to every day of one gap-filled daily series."""
-    n = len(values)
-    y = values.astype(float)
+def fit_one(values: np.ndarray, dates: pd.DatetimeIndex, differencing: int = 0) -> dict:
+    """Fit trend + weekday + AR(p) to every day of one gap-filled daily series.
+
+    With ``differencing`` 1 the model is one of the changes from day to day; a series of a
+    single day has none and is fitted as it is.
+    """
+    differencing = min(differencing, len(values) - 1)
+    last_value = float(values[-1])
+    y = np.diff(values.astype(float), differencing)
+    n, dates = len(y), dates[differencing:]
     t = np.arange(n, dtype=float)
     dow = np.asarray(dates.dayofweek)
     design = np.column_stack([np.ones_like(t), t] + [(dow == d).astype(float) for d in range(1, 7)])
@@ -66,12 +74,12 @@ def fit_one(values: np.ndarray, dates: pd.DatetimeIndex) -> dict:
         "slope": float(coef[1]), "weekday": [float(w) for w in weekday],
         "phi": [float(v) for v in phi], "sigma": float(np.sqrt(var)),
         "last_resid": [float(v) for v in resid[-2:]], "n_obs": int(len(y)),
-        "ar_order": int(p), "aic": float(aic),
+        "ar_order": int(p), "aic": float(aic), "differencing": int(differencing), "last_value": last_value,
     }
 
 
 def _fit_group(keys: list[str], time_col: str, value_col: str, min_days: int,
-               end: str | None = None):
+               end: str | None = None, differencing: int = 0):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time_col)
         idx = pd.to_datetime(pdf[time_col])
@@ -82,15 +90,17 @@ def _fit_group(keys: list[str], time_col: str, value_col: str, min_days: int,
         if pdf[time_col].nunique() < min_days:
             return pd.DataFrame(columns=keys + [f.split(" ")[0] for f in MODEL_FIELDS.split(", ")])
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(fit_one(series.values, full))
+        row.update(fit_one(series.values, full, differencing))
         return pd.DataFrame([row])
     return fit
 
 
 def fit_forecast(series: DataFrame, keys: list[str], time_col: str, value_col: str,
-                 min_days: int = 1, until: str | None = None) -> DataFrame:
+                 min_days: int = 1, until: str | None = None, differencing: int = 0) -> DataFrame:
     """One coefficient row per series; series shorter than ``min_days`` get none.
 
+    ``differencing`` 1 models the changes from day to day, which suits a series whose level drifts.
+
     With ``until``, training stops at that date and every series is filled with
     zero days up to it, so all forecasts start the day after ``until``.
     """
@@ -101,7 +111,7 @@ def fit_forecast(series: DataFrame, keys: list[str], time_col: str, value_col: s
     key_schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in key_cols)
     model = (rows.select(*key_cols, time_col, value_col)
              .groupBy(*key_cols)
-             .applyInPandas(_fit_group(key_cols, time_col, value_col, min_days, until),
+             .applyInPandas(_fit_group(key_cols, time_col, value_col, min_days, until, differencing),
                             f"{key_schema}, {MODEL_FIELDS}"))
     return model if keys else model.drop("_series")
 
@@ -123,6 +133,9 @@ def _forecast_group(keys: list[str], horizon: int, level: float):
             phi = list(m["phi"]) if m["phi"] is not None else []
             hist = list(m["last_resid"]) if m["last_resid"] is not None else []
             psi = _psi(phi, horizon)
+            level_now = m["last_value"]
+            if m["differencing"]:  # shocks to changes stay in the level
+                psi = np.cumsum(psi)
             last = pd.Timestamp(m["last_date"])
             for h in range(1, horizon + 1):
                 day = last + pd.Timedelta(days=h)
@@ -130,6 +143,8 @@ def _forecast_group(keys: list[str], horizon: int, level: float):
                 hist.append(ar)
                 t = m["last_index"] + h
                 value = m["intercept"] + m["slope"] * t + m["weekday"][day.dayofweek] + ar
+                if m["differencing"]:
+                    value = level_now = level_now + value
                 se = float(m["sigma"] * np.sqrt(np.sum(psi[:h] ** 2)))
                 row = {k: m[k] for k in keys}
                 row.update({"forecast_date": day.date(), "forecast_value": float(value),
@@ -172,3 +187,26 @@ def forecast_vs_actuals(actuals: DataFrame, forecasts: DataFrame, date_col: str
     return (actuals.join(f, actuals[date_col] == f["_fdate"], "left")
             .select(date_col, value_col, "forecast_value", "prediction_interval_lower_bound",
                     "prediction_interval_upper_bound"))
+
+
+def backtest(series: DataFrame, time_col: str, value_col: str, ends: Sequence[str], horizon: int = 30,
+             confidence_level: float = 0.8) -> DataFrame:
+    """Error and interval coverage of forecasts made on past days, with and without differencing.
+
+    For each of the ``ends`` the model sees only days up to it. Days without an actual value
+    above zero are left out; both measures are NULL if none is left.
+    """
+    found = []
+    for end in ends:
+        for differencing in (0, 1):
+            model = fit_forecast(series, [], time_col, value_col, until=end, differencing=differencing)
+            days = forecast_vs_actuals(series.where(F.col(value_col) > 0), forecast(model, [], horizon, confidence_level), time_col, value_col) \
+                .where(F.col("forecast_value").isNotNull())
+            actual = F.col(value_col)
+            inside = actual.between(F.col("prediction_interval_lower_bound"), F.col("prediction_interval_upper_bound"))
+            found.append(days.agg(
+                F.to_date(F.lit(end)).alias("training_end"), F.lit(differencing).alias("differencing"), F.count("*").cast("int").alias("days"),
+                F.coalesce(F.sum(actual), F.lit(0)).cast("long").alias(f"actual_{value_col}"),
+                F.avg(F.abs(F.col("forecast_value") - actual) / actual).alias("mean_absolute_percentage_error"),
+                F.avg(inside.cast("double")).alias("interval_coverage")))
+    return reduce(DataFrame.union, found)

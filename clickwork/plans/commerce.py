@@ -26,6 +26,12 @@ def flatten_items(spark: SparkSession, root: str) -> DataFrame:
     return items.flatten_items(_keyed(spark, root))
 
 
+def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Product views, cart adds and sales at every level of the category tree."""
+    rows = items.flatten_items(_keyed(spark, root), {"categories": items.category_path()})
+    return items.roll_up_categories(rows, "categories")
+
+
 ITEMS_CTE = """
 item_rows AS (
   SELECT user_pseudo_id, full_session_id, sid AS ga_session_id, event_name_keyed AS event_name,
@@ -35,6 +41,20 @@ item_table AS (SELECT *, item_id || event_id AS item_event_id,
                          item_id || full_session_id AS item_session_id FROM item_rows)
 """
 
+CATEGORY_SALES_SQL = f"""
+WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE}, {ITEMS_CTE},
+paths AS (SELECT *, [item_category, item_category2, item_category3, item_category4, item_category5] AS fields FROM item_table),
+levels AS (SELECT *, coalesce(list_position(fields, NULL), 6) - 1 AS depth FROM paths),
+parts AS (SELECT *, unnest(CASE WHEN depth = 0 THEN [0] ELSE range(1, CAST(depth AS INTEGER) + 1) END) AS level FROM levels)
+SELECT CASE WHEN level > 0 THEN array_to_string(fields[1:level], ' > ') END AS category_path, CAST(level AS INTEGER) AS level,
+       count(DISTINCT full_session_id) FILTER (WHERE event_name = 'view_item') AS viewing_sessions,
+       count(DISTINCT full_session_id) FILTER (WHERE event_name = 'add_to_cart') AS adding_sessions,
+       count(DISTINCT full_session_id) FILTER (WHERE event_name = 'purchase') AS buying_sessions,
+       CAST(coalesce(sum(coalesce(quantity, 1)) FILTER (WHERE event_name = 'purchase'), 0) AS BIGINT) AS quantity,
+       coalesce(sum(coalesce(item_revenue_in_usd, 0)) FILTER (WHERE event_name = 'purchase'), 0) AS item_revenue
+FROM parts GROUP BY ALL
+"""
+
 FLATTEN_ITEMS_SQL = f"WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE}, {ITEMS_CTE} SELECT * FROM item_table"
 
 

@@ -64,6 +64,15 @@ def forecast_vs_actuals(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_vs_actuals(actuals, forecast_sessions(spark, root))
 
 
+BACKTEST_ENDS = ("2024-03-31", "2024-04-30", "2024-05-31")
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the session forecast would have done after three past months, with and without differencing."""
+    series = materialize(_daily_sessions(spark, root), "daily_sessions")
+    return fc.backtest(series, "date", "sessions", BACKTEST_ENDS)
+
+
 # ---------------------------------------------------------------- propensity (devices)
 
 def propensity_training_set(spark: SparkSession, root: str) -> DataFrame:
