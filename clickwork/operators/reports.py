@@ -7,6 +7,8 @@ each is one scan plus one shuffle of partial aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,3 +233,30 @@ def ecommerce_daily_revenue(export: DataFrame) -> DataFrame:
                 F.sum("qty").cast("bigint").alias("items_sold"),
                 F.count_distinct("user_pseudo_id").alias("buyers"),
             ))
+
+
+# ---------------------------------------------------------------- active devices
+
+#: log2 of a sketch's registers; the relative standard error is about 0.8%.
+SKETCH_SIZE = 14
+
+
+def device_summaries(export: DataFrame) -> DataFrame:
+    """One sketch of the distinct devices per reporting date; late rows count under their own date.
+
+    Sketches merge, so a device count over any range of dates reads these few rows instead
+    of the events.
+    """
+    return export.where(F.col("user_pseudo_id").isNotNull()).groupBy(F.to_date("event_date", "yyyyMMdd").alias("event_date")) \
+        .agg(F.hll_sketch_agg("user_pseudo_id", F.lit(SKETCH_SIZE)).alias("devices"))
+
+
+def rolling_active_devices(summaries: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Devices active in the 1, 7 and 30 days that end with each day from ``first`` to ``last``."""
+    spans = {"active_1_day": 1, "active_7_days": 7, "active_30_days": 30}
+    day = F.explode(F.sequence(F.col("event_date"), F.date_add("event_date", max(spans.values()) - 1))).alias("report_date")
+    age = F.datediff("report_date", "event_date")
+    counts = summaries.select("event_date", "devices", day).groupBy("report_date").agg(*(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < n, F.col("devices")))).alias(name) for name, n in spans.items()))
+    days = summaries.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
+    return days.join(counts, "report_date", "left").select("report_date", *(F.coalesce(n, F.lit(0)).alias(n) for n in spans))

@@ -9,9 +9,11 @@ views of the same names, used to check the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwork.operators import reports
 from clickwork.sources.export import read_export_tables
+from clickwork.sources.sinks import materialize
 
 # The export as one relation: new and legacy shards, legacy rows lacking the newer columns.
 EXPORT_CTE = ("export AS (SELECT * FROM web_events "
@@ -96,6 +98,15 @@ GROUP BY 1, 2
 ROLLING_AS_OF = "2024-07-01"
 
 
+def rolling_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices active in the last day, week and month, for every date of the export."""
+    export = read_export_tables(spark, root)
+    summaries = materialize(reports.device_summaries(export), "device_summaries")
+    day = F.to_date("event_date", "yyyyMMdd")
+    first, last = export.agg(F.min(day), F.max(day)).first()
+    return reports.rolling_active_devices(summaries, first, last)
+
+
 def rolling_top_pages(spark: SparkSession, root: str) -> DataFrame:
     """Daily page views per location over the last 30 days of shards."""
     return reports.rolling_top_pages(read_export_tables(spark, root), ROLLING_AS_OF, 30)

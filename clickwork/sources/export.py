@@ -9,8 +9,10 @@ NULLs, so downstream jobs see one table whatever the shard age.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,3 +123,26 @@ def recent_shards(export: DataFrame, as_of: str | Column, days: int = 30) -> Dat
 def preview(spark: SparkSession, root: str, name: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of a table, for a quick look."""
     return read_table(spark, root, name).limit(n)
+
+
+def read_dated_folders(spark: SparkSession, base: str, pattern: str = "events_*") -> DataFrame:
+    """An export stored as one folder per day under ``base``, such as ``events_20240630``.
+
+    Only folders whose name fits ``pattern`` are opened; ``*`` stands for any text. ``shard``
+    is the name after ``events_`` and ``partition_date`` its first digits as a date. Columns
+    that a file lacks are NULL. A pattern without a match gives no rows.
+    """
+    stored = EXPORT_DDL.removeprefix("table_suffix STRING, ")
+    literal = re.sub(r"([\\\[\]{}?])", r"\\\1", pattern)
+    try:
+        rows = spark.read.schema(stored).parquet(os.path.join(base, literal))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], stored).withColumn("_folder", F.lit(""))
+    else:
+        rows = rows.withColumn("_folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
+    shard = F.regexp_extract("_folder", "^(events_)?(.*)$", 2)
+    digits = F.regexp_extract(shard, "[0-9]+", 0)
+    return rows.select(shard.alias("shard"), F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date").alias("partition_date"),
+                       *(c for c in rows.columns if c != "_folder"))
