@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm.fill_in_middle import fill_in_middle, restored_text
-from tests.llm.text_rows import documents, odd_texts
+from text_rows import documents, odd_texts
 
 PATTERNS = {"lines": r"[^\n]*\n|[^\n]+", "words": r"\A[ \t-\r]+(?:[^ \t-\r]+[ \t-\r]*)?|[^ \t-\r]+[ \t-\r]*", "characters": r"(?s)."}
 

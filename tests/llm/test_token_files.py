@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from llm import token_files
 from llm.token_files import BLOCK, TokenFile, TokenWriter, read_token_files, write_token_files
-from tests.llm.text_rows import documents, odd_texts
+from text_rows import documents, odd_texts
 
 
 @pytest.fixture(scope="module")

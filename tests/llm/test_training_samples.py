@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 from llm import language_id, toxicity
-from tests.llm.text_rows import sentence
+from text_rows import sentence
 
 
 def test_copies_are_drawn_once(spark):
