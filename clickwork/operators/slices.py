@@ -24,15 +24,23 @@ def _minute(micros: str) -> Column:
     return F.floor(F.col(micros) / F.lit(MINUTE_MICROS)).alias("_minute")
 
 
+def busy_groups(rows: DataFrame, keys: Sequence[str], most_rows: int = MOST_ROWS) -> DataFrame | None:
+    """The keys of groups with more than ``most_rows`` rows, or None if there are none.
+
+    There is at most one for every ``most_rows`` rows, so every task can hold the list.
+    """
+    busy = materialize(rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys), "busy_groups")
+    return None if busy.isEmpty() else busy
+
+
 def time_slices(rows: DataFrame, keys: Sequence[str], micros: str, most_rows: int = MOST_ROWS) -> DataFrame | None:
     """(keys, _minute, _slice) of the busy groups, or None if there are none.
 
     Slices count from 0 and rise with time. Groups with a NULL key are never cut.
     """
-    busy = materialize(rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys), "busy_groups")
-    if busy.isEmpty():
+    busy = busy_groups(rows, keys, most_rows)
+    if busy is None:
         return None
-    # at most one group for every ``most_rows`` rows, so every task can hold the list
     per_minute = rows.join(F.broadcast(busy), list(keys), "left_semi").groupBy(*keys, _minute(micros)).agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_minute")) - F.col("_n")
     return materialize(per_minute.select(*keys, "_minute", F.floor(before / F.lit(most_rows)).alias("_slice")), "time_slices")

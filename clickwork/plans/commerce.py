@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.operators import ads, items, users
+from clickwork.functions.keys import local_date
+from clickwork.functions.ordered import first_non_null
+from clickwork.operators import ads, attribution, baskets, items, users
+from clickwork.operators.sessions import ORDER, SESSION_KEYS
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
@@ -263,3 +266,54 @@ def ecommerce_events(spark: SparkSession, root: str) -> DataFrame:
     """
     exploded = materialize(items.explode_items(wide_events(spark, root)), "ecommerce_rows")
     return items.attribute_items(exploded, ts="event_micros")
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return baskets.bought_together(baskets.order_products(pipeline.export(spark, root)))
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {EXPORT_CTE},
+bought AS (SELECT coalesce('id ' || nullif(ecommerce.transaction_id, '(not set)'), 'row ' || CAST(row_number() OVER () AS VARCHAR)) AS o, items
+           FROM export WHERE event_name = 'purchase'),
+p AS (SELECT DISTINCT o, item.item_id AS item_id FROM (SELECT o, unnest(items) AS item FROM bought) WHERE item.item_id IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM p GROUP BY 1),
+pairs AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS orders_together
+          FROM p a JOIN p b ON a.o = b.o AND a.item_id <> b.item_id GROUP BY 1, 2)
+SELECT pairs.item_id, other_item_id, orders_together, a.n AS item_orders, orders_together / a.n AS confidence,
+       (orders_together / a.n) / (b.n / (SELECT count(DISTINCT o) FROM p)) AS lift
+FROM pairs JOIN n a ON a.item_id = pairs.item_id JOIN n b ON b.item_id = other_item_id
+"""
+
+
+def campaign_return(spark: SparkSession, root: str) -> DataFrame:
+    """Ad cost per campaign and month beside the revenue of purchases within 90 days of an ad session."""
+    events = _keyed(spark, root, numbered=False)
+    sessions = events.groupBy(*SESSION_KEYS).agg(F.min("event_micros").alias("event_micros"), first_non_null("event_gclid", ORDER).alias("session_gclid"))
+    clicked = sessions.join(ads.clicked_campaigns(read_table(spark, root, "ad_clicks")), "session_gclid")
+    credited = attribution.last_ad_session(materialize(attribution.purchases(events), "purchases"), materialize(clicked, "ad_sessions"))
+    return ads.campaign_return(credited.withColumn("date", local_date("event_micros")),
+                               read_table(spark, root, "ad_campaigns"), read_table(spark, root, "ad_campaign_stats"))
+
+
+CAMPAIGN_RETURN_SQL = f"""
+WITH {EXPORT_CTE}, {TOUCH_EVENTS_CTE},
+clicks AS (SELECT click_view_gclid, first(campaign_id ORDER BY _data_date DESC, campaign_id) AS campaign_id FROM ad_clicks GROUP BY 1),
+ad_touches AS (SELECT t.*, c.campaign_id FROM touches t JOIN clicks c ON t.session_gclid = c.click_view_gclid),
+bought AS (SELECT primary_user_id, event_timestamp AS ts, event_id, coalesce(ecommerce.purchase_revenue_in_usd, 0) AS revenue,
+                  coalesce('id ' || nullif(ecommerce.transaction_id, '(not set)'), 'row ' || CAST(row_number() OVER () AS VARCHAR)) AS o
+           FROM keyed WHERE event_name = 'purchase'),
+orders AS (SELECT * FROM bought QUALIFY row_number() OVER (PARTITION BY o ORDER BY ts, event_id NULLS FIRST) = 1),
+credited AS (SELECT orders.*, t.campaign_id FROM orders JOIN ad_touches t
+               ON t.primary_user_id = orders.primary_user_id AND ts - t.start_us BETWEEN 0 AND 7776000000000
+             QUALIFY row_number() OVER (PARTITION BY o ORDER BY t.start_us DESC, t.full_session_id DESC) = 1),
+sold AS (SELECT campaign_id, CAST(date_trunc('month', timezone('America/New_York', make_timestamptz(ts))) AS DATE) AS month,
+                count(*) AS purchases, sum(revenue) AS revenue FROM credited GROUP BY 1, 2),
+spent AS (SELECT campaign_id, CAST(date_trunc('month', _data_date) AS DATE) AS month,
+                 CAST(round(CAST(sum(metrics_cost_micros) AS DECIMAL(38, 0)) / 1000000, 2) AS DOUBLE) AS cost FROM ad_campaign_stats GROUP BY 1, 2),
+names AS (SELECT campaign_id, lower(arg_max(campaign_name, _data_date)) AS campaign_name FROM ad_campaigns GROUP BY 1)
+SELECT campaign_id, month, campaign_name, coalesce(cost, 0) AS cost, coalesce(purchases, 0) AS purchases, coalesce(revenue, 0) AS revenue,
+       coalesce(revenue, 0) / nullif(coalesce(cost, 0), 0) AS return_on_ad_spend
+FROM spent FULL JOIN sold USING (campaign_id, month) LEFT JOIN names USING (campaign_id)
+"""

@@ -6,6 +6,9 @@ coefficients as a Parquet table, classifiers as MLlib pipeline models.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +149,31 @@ def propensity_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "feature STRING, importance DOUBLE")
 
 
+def save_device_model(export: DataFrame, models: str, version: str, labels_before: str) -> None:
+    """Trains the device classifier and saves it as ``version`` in the folder ``models``.
+
+    The version is the cutoff shard: devices are described by the shards before it and
+    labelled by those from it on. Shards from ``labels_before`` on are not read.
+    """
+    rows = pr.propensity_training_set(export.where(F.col("table_suffix") < labels_before), version)
+    pr.train(materialize(rows, "propensity_devices"), pr.DEVICE_FEATURES, path=os.path.join(models, version))
+
+
+def saved_model_lift(export: DataFrame, models: str, version: str, cutoff: str) -> DataFrame:
+    """Scores the devices known before ``cutoff`` with a saved model, and shows who bought afterwards."""
+    model = PipelineModel.load(os.path.join(models, version))
+    scored = pr.score(model, pr.propensity_training_set(export, cutoff), pr.DEVICE_FEATURES)
+    found = pr.lift(pr.score_groups(scored.select("user_pseudo_id", "label", "p_true")))
+    return found.select("score_group", F.lit(version).alias("model_version"), "devices", "buyers", "lift")
+
+
+def propensity_lift(spark: SparkSession, root: str) -> DataFrame:
+    """A model of May's buyers, saved once, then held against what June's devices bought."""
+    export, models = pipeline.export(spark, root), scratch_path(spark, "device_models")
+    save_device_model(export, models, "20240501", labels_before=CUTOFF)
+    return saved_model_lift(export, models, "20240501", CUTOFF)
+
+
 # ---------------------------------------------------------------- propensity (profiles)
 
 def _snapshots(spark, root):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickwork.operators import paths, users
+from clickwork.functions.keys import local_date
+from clickwork.operators import journeys, paths, users
 from clickwork.operators.attribution import session_attribution as attribute
 from clickwork.operators.sessions import session_rollup
 from clickwork.plans import pipeline
 from clickwork.plans.identity import KEYED_EVENTS_CTE
 from clickwork.plans.reports import EXPORT_CTE
-from clickwork.plans.sessions import FLAT_FIELD_SQL, TOUCH_EVENTS_CTE
+from clickwork.plans.sessions import BOUNDS_CTE, FLAT_FIELD_SQL, TOUCH_EVENTS_CTE
 from clickwork.sources.sinks import materialize
 
 
@@ -189,3 +191,48 @@ snapshots AS (
 """
 
 USER_SNAPSHOTS_SQL = f"WITH {EXPORT_CTE}, {USER_SNAPSHOTS_CTE} SELECT * FROM snapshots"
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per device category that go from a product view to a purchase, step by step."""
+    return journeys.funnel(pipeline.keyed_events(spark, root, with_domains=False, numbered=False))
+
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE},
+s0 AS (SELECT full_session_id AS s, primary_user_id AS u,
+              first(device.category ORDER BY event_timestamp, event_id NULLS FIRST) FILTER (WHERE device.category IS NOT NULL) AS device_category
+       FROM keyed GROUP BY 1, 2),
+s1 AS (SELECT full_session_id AS s, min(event_timestamp) AS ts FROM keyed WHERE event_name = 'view_item' GROUP BY 1),
+s2 AS (SELECT s, ts AS before, min(event_timestamp) AS ts FROM s1 JOIN keyed ON s = full_session_id AND event_timestamp >= ts
+       WHERE event_name = 'add_to_cart' GROUP BY 1, 2),
+s3 AS (SELECT s, ts AS before, min(event_timestamp) AS ts FROM s2 JOIN keyed ON s = full_session_id AND event_timestamp >= ts
+       WHERE event_name = 'begin_checkout' GROUP BY 1, 2),
+s4 AS (SELECT s, ts AS before, min(event_timestamp) AS ts FROM s3 JOIN keyed ON s = full_session_id AND event_timestamp >= ts
+       WHERE event_name = 'purchase' GROUP BY 1, 2),
+reached AS (SELECT s, 1 AS step, NULL AS micros FROM s1 UNION ALL SELECT s, 2, ts - before FROM s2
+            UNION ALL SELECT s, 3, ts - before FROM s3 UNION ALL SELECT s, 4, ts - before FROM s4),
+steps AS (SELECT unnest([1, 2, 3, 4]) AS step, unnest(['view_item', 'add_to_cart', 'begin_checkout', 'purchase']) AS event_name)
+SELECT device_category, CAST(steps.step AS INTEGER) AS step, event_name, count(reached.s) AS sessions,
+       count(DISTINCT u) FILTER (WHERE reached.s IS NOT NULL) AS users, avg(micros) / 1e6 AS mean_seconds
+FROM s0 CROSS JOIN steps LEFT JOIN reached ON reached.s = s0.s AND reached.step = steps.step GROUP BY 1, 2, 3
+"""
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first came in a week, how many were active in each later one."""
+    events = pipeline.keyed_events(spark, root, with_domains=False, numbered=False)
+    first_visit = F.min(local_date(F.unix_micros("user_first_touch_timestamp")))
+    return journeys.weekly_retention(session_rollup(events, extra_aggs={"first_visit": first_visit}, parts=("bounds",)))
+
+
+RETENTION_COHORTS_SQL = f"""
+WITH {EXPORT_CTE}, {KEYED_EVENTS_CTE}, {BOUNDS_CTE},
+u AS (SELECT primary_user_id, CAST(date_trunc('week', min(CAST(timezone('America/New_York',
+             make_timestamptz(user_first_touch_timestamp)) AS DATE))) AS DATE) AS cohort_week FROM keyed GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_users FROM u GROUP BY 1),
+active AS (SELECT DISTINCT cohort_week, primary_user_id, date_diff('day', cohort_week, CAST(date_trunc('week', session_date) AS DATE)) // 7 AS week_number
+           FROM bounds JOIN u USING (primary_user_id))
+SELECT cohort_week, CAST(week_number AS INTEGER) AS week_number, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN size USING (cohort_week) WHERE week_number >= 0 GROUP BY 1, 2, 3
+"""

@@ -14,6 +14,7 @@ from clickwork.plans.sessions import BOUND_COLUMNS, ENGAGEMENT_COLUMNS, build_se
 from clickwork.session import scratch_path
 from clickwork.sources.export import read_table
 from clickwork.sources.layers import LayerStore
+from clickwork.sources.sinks import materialize
 
 LAYERS = ("identity", "events", "sessions", "users")
 REFRESHED_COLUMNS = [*BOUND_COLUMNS, *(c for c in ENGAGEMENT_COLUMNS if c not in SESSION_KEYS), "change"]
@@ -101,3 +102,27 @@ def refresh_sessions(export: DataFrame, target: str) -> LayerStore:
     store.write("sessions", rows.join(old, rows["full_session_id"] == old["_id"], "left").select(*rows.columns, change.alias("change")))
     store.publish()
     return store
+
+
+def erase_users(target: str, logins: DataFrame) -> LayerStore:
+    """Rewrites the stored ``events`` under ``target`` without the users of ``logins`` (column ``user_id``).
+
+    Erased are the rows with one of these logins, and all rows of devices whose latest login is
+    one of them, also those from before the login. Rows without a device go only by their own
+    login. The layer ``erasures`` counts the rows per date before and after. A run that stops
+    leaves the former table, from which the next one starts again. Files of former builds
+    still hold the erased rows: ``store.former_folders()`` names them, for the owner to delete.
+    """
+    store = LayerStore(logins.sparkSession, target)
+    stored = store.read("events")
+    logins = materialize(logins.select("user_id").where("user_id IS NOT NULL").distinct(), "erased_logins")
+    ident = identity.stitch_identity(stored).where("ig_user_pseudo_id IS NOT NULL")
+    devices = ident.join(logins, ident["primary_user_id"] == logins["user_id"], "left_semi").select(F.col("ig_user_pseudo_id").alias("user_pseudo_id"))
+    left = stored.join(logins, "user_id", "left_anti").join(materialize(devices, "erased_devices"), "user_pseudo_id", "left_anti")
+    left = store.write("events", left.select(*stored.columns))
+    rows = stored.select("event_date", F.lit(1).alias("_before"), F.lit(0).alias("_left")) \
+        .union(left.select("event_date", F.lit(0), F.lit(1)))
+    store.write("erasures", rows.groupBy("event_date").agg(
+        F.sum("_before").alias("rows_before"), F.sum(F.col("_before") - F.col("_left")).alias("rows_erased"), F.sum("_left").alias("rows_left")))
+    store.publish()
+    return store

@@ -59,3 +59,12 @@ class LayerStore:
         """The current table of a layer, or None if no finished build has it."""
         folder = self._current()[1].get(layer)
         return None if folder is None else self.spark.read.parquet(os.path.join(self.target, folder))
+
+    def former_folders(self) -> list[str]:
+        """Folders of earlier builds that no layer uses any more; deleting them is up to the owner."""
+        builds = self._builds()
+        if builds is None:
+            return []
+        # the newest build that has a layer need not be the last one
+        used = set(self._current()[1].values())
+        return sorted(os.path.join(self.target, r["folder"]) for r in builds.select("folder").distinct().collect() if r["folder"] not in used)
