@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.sources.sinks import materialize
@@ -195,15 +195,34 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     repeated = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     rows = materialize(rows.join(repeated, "token"), "shared_tokens")
 
-    # groups form around hubs; a second draw joins groups that the first left apart
+    # groups form around hubs
     links = _verified(documents, held, _hub_pairs(rows.withColumn("root", F.col("set_id")), 0))
     links = links.union(_verified(documents, held, _hub_pairs(_grouped(rows, links), HUBS)))
 
-    # other groups are opened where the matrix allows a link
-    pairs = _opened(_grouped(rows, links)).distinct()
+    # where the matrix allows a link to another group, its centre is tried first; groups that
+    # are still apart then are opened
+    rows = _grouped(rows, links)
+    asking = materialize(_qualifying(rows), "qualifying_groups")
+    centred = asking.select("a", "root").distinct().join(_centres(links), "root", "left").select("a", F.coalesce("centre", "root").alias("b"))
+    links = links.union(_verified(documents, held, centred))
+    pairs = _opened(_apart(asking, connected_components(links)), rows)
     return connected_components(links.union(_verified(documents, held, pairs)))
 
 
+def _centres(links: DataFrame) -> DataFrame:
+    """(root, centre): the member of each group with most links, which is the likeliest to link to one more set."""
+    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
+    return degrees.join(connected_components(links), "node").groupBy("root").agg(F.max(F.struct("links", "node")).node.alias("centre"))
+
+
+def _apart(asking: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``asking`` whose set ``a`` is not in one group with ``root`` yet."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("root").alias("_of_a"))
+    of_root = groups.select(F.col("node").alias("root"), F.col("root").alias("_of_root"))
+    return asking.join(of_a, "a", "left").join(of_root, "root", "left") \
+        .where(F.coalesce("_of_a", "a") != F.coalesce("_of_root", "root")).drop("_of_a", "_of_root")
+
+
 def _hub_pairs(rows: DataFrame, seed: int) -> DataFrame:
     """(a, b): each set with the hubs of other groups that it shares most tokens with.
 
@@ -221,20 +240,26 @@ def _hub_pairs(rows: DataFrame, seed: int) -> DataFrame:
     return best.select(F.col("set_id").alias("a"), "b").distinct()
 
 
+def _sizes_fit(least: str, most: str) -> Column:
+    return (F.col("size") * PERCENT <= F.col(most) * 100) & (F.col(least) * PERCENT <= F.col("size") * 100)
+
+
 def _may_fit(least: str, most: str, left: str) -> Column:
     """Whether a set may link to one of ``least`` to ``most`` tokens, ``left`` of them from the shared one on.
 
     Of a linked pair's shared tokens the first passes, as the overlap lies in what is left of either set.
     """
     size, overlap = F.col("size"), F.least("left", left)
-    return (size * PERCENT <= F.col(most) * 100) & (F.col(least) * PERCENT <= size * 100) \
-        & (overlap * (100 + PERCENT) >= (size + F.col(least)) * PERCENT)
+    return _sizes_fit(least, most) & (overlap * (100 + PERCENT) >= (size + F.col(least)) * PERCENT)
+
 
+def _opened(asking: DataFrame, rows: DataFrame) -> DataFrame:
+    """(a, b): sets and the members of the larger groups they ask, as far as sizes and places allow a link.
 
-def _opened(rows: DataFrame) -> DataFrame:
-    """(a, b), once for each token: sets and the members of other groups that they may link to."""
-    members = rows.select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("left").alias("other_left"))
-    return _qualifying(rows).join(members, ["token", "root"]).where(_may_fit("other", "other", "other_left")).select("a", "b")
+    A group of one set has been tried as its own centre.
+    """
+    members = rows.where("group_size > 1").select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("left").alias("other_left"))
+    return asking.where("group_size > 1").join(members, ["token", "root"]).where(_may_fit("other", "other", "other_left")).select("a", "b").distinct()
 
 
 def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -248,11 +273,30 @@ def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _qualifying(rows: DataFrame) -> DataFrame:
-    """(token, a, size, left, root): sets and the larger groups whose matrix row, one for each token and group, they hit."""
+    """(token, a, size, left, root, group_size): sets and the larger groups that may hold a partner for them.
+
+    The matrix has a row for each token and group. The looked-up tokens of a set that a group's
+    union holds bound the overlap with any member, and too few of them rule the group out.
+    """
     matrix = rows.groupBy("token", "root", "group_size").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("most_left"))
     asking = rows.select("token", F.col("set_id").alias("a"), "size", "left", F.struct("group_size", "root").alias("own"))
-    return asking.join(matrix, "token").where((F.col("own") < F.struct("group_size", "root")) & _may_fit("least", "most", "most_left")) \
-        .select("token", "a", "size", "left", "root")
+    hits = asking.join(matrix, "token").where((F.col("own") < F.struct("group_size", "root")) & _sizes_fit("least", "most"))
+    of_group = Window.partitionBy("a", "root")  # at most the looked-up tokens of one set
+    hits = hits.withColumns({"_shared": F.count("*").over(of_group), "_least": F.min("least").over(of_group), "_most": F.max("most").over(of_group)})
+    return hits.where(_shares_enough("_shared", "_least", "_most") & _may_fit("least", "most", "most_left")) \
+        .select("token", "a", "size", "left", "root", "group_size")
+
+
+def _shares_enough(shared: str, least: str, most: str) -> Column:
+    """Whether a set with ``shared`` looked-up tokens in common may link to one of ``least`` to ``most`` tokens.
+
+    Of two sets, that whose looked-up tokens end first has fewer than PERCENT of its tokens
+    after them, so the overlap is at most ``shared`` and PERCENT of the larger set. The overlap that a
+    link needs exceeds that share most for sets of one size, so either end of the range needs least.
+    """
+    size = F.col("size")
+    needed = [100 * PERCENT * (size + F.col(m)) - PERCENT * (100 + PERCENT) * F.greatest("size", m) for m in (least, most)]
+    return F.col(shared) * (100 * (100 + PERCENT)) >= F.least(*needed)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
