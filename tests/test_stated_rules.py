@@ -66,6 +66,15 @@ def test_training_with_many_text_values(spark):
     assert propensity.score(model, rows, ["n"]).where("label AND p_true > 0.5").count() == 120
 
 
+def test_training_and_scoring_with_unknown_values(spark):
+    known = F.col("id") % 5 > 0
+    rows = spark.range(600).select(F.when(known, F.col("id") % 5).alias("n"), F.when(F.col("id") % 2 == 0, True).alias("flag"), (~known).alias("label"))
+    model = propensity.train(rows, ["n"], (), ["flag"], max_depth=2)
+    scored = propensity.score(model, rows, ["n"], ["flag"])
+    assert scored.where("label AND p_true > 0.5 AND n IS NULL").count() == 120
+    assert scored.where("NOT label AND p_true < 0.5").count() == 480
+
+
 def test_date_range_clips_the_session_but_not_its_start(spark, small):
     events = pipeline.keyed_events(spark, small)
     whole = {r.full_session_id: r for r in sessions.build_sessions(events).collect()}
