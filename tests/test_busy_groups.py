@@ -41,6 +41,11 @@ def test_event_numbers(busy):
     assert sorted(r[0] for r in numbers) == list(range(1, len(numbers) + 1))
 
 
+def test_no_task_numbers_a_large_share(busy):
+    held = events.number_events(busy, most_rows=100).groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.max("count")).first()[0] < 600
+
+
 def test_page_paths(busy):
     views = events.number_events(busy).withColumn("page_title", F.col("page_location"))
     assert _rows(paths.page_paths(views, most_rows=20)) == _rows(paths.page_paths(views))
