@@ -15,7 +15,7 @@ from clickwork.functions.keys import PROPERTY_TZ
 from clickwork.operators.flatten import flatten_events as flatten
 from clickwork.plans import pipeline
 from clickwork.session import scratch_path
-from clickwork.sources.sinks import write_partitioned
+from clickwork.sources.sinks import small_splits, write_partitioned
 
 CONFORM_COLUMNS = ["table_suffix", "event_date", "event_timestamp", "event_name",
                    "event_bundle_sequence_id", "user_id", "user_pseudo_id", "stream_id", "platform",
@@ -115,8 +115,9 @@ def refresh_flat_events(export: DataFrame, target: str, as_of: str, days: int =
     flat = flatten(rows, tz)
     if c is not None:
         flat = flat.where(F.col("event_date") >= F.lit(c))
-    (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(target))
+    with small_splits(spark):
+        (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(target))
     dates = flat.select("event_date").distinct()
     if c is not None:
         dates = dates.union(spark.createDataFrame([(d,) for d in before[1] if d < c], "event_date date"))
@@ -139,9 +140,10 @@ def streaming_flat_events(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "stream_flat_events")
     checkpoint = scratch_path(spark, "stream_flat_events_ckpt")
     for table in pipeline.EXPORT_TABLES:
-        q = stream_flat_events(spark, _stream_path(root, table), os.path.join(target, table),
-                               os.path.join(checkpoint, table))
-        q.awaitTermination()
+        with small_splits(spark):
+            q = stream_flat_events(spark, _stream_path(root, table), os.path.join(target, table),
+                                   os.path.join(checkpoint, table))
+            q.awaitTermination()
     parts = [spark.read.parquet(os.path.join(target, t)) for t in pipeline.EXPORT_TABLES]
     out = parts[0]
     for p in parts[1:]:

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwork.sources.sinks import small_splits
+
 
 class LayerStore:
     """The layers under one folder; ``write`` stores tables, ``publish`` makes them the current ones."""
@@ -44,7 +46,8 @@ class LayerStore:
     def write(self, layer: str, rows: DataFrame) -> DataFrame:
         """Stores one table of the next build and reads it back; others may be made from it."""
         folder = f"{layer}-{uuid.uuid4().hex}"
-        rows.write.parquet(os.path.join(self.target, folder))
+        with small_splits(self.spark):
+            rows.write.parquet(os.path.join(self.target, folder))
         self.written[layer] = folder
         return self.spark.read.schema(rows.schema).parquet(os.path.join(self.target, folder))
 

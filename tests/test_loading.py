@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same, duck
+from pyspark.sql import functions as F
 
 from clickwork.plans import loading
+from clickwork.session import scratch_path
+from clickwork.sources.sinks import materialize
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -54,3 +57,14 @@ def test_refresh_restarted_after_a_stop_equals_an_uninterrupted_run(spark, small
     a = spark.read.parquet(clean).select(*cols)
     b = spark.read.parquet(stopped).select(*cols)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_written_steps_read_small_pieces(spark):
+    path = scratch_path(spark, "numbers")
+    spark.range(6_000_000).select(F.xxhash64("id").alias("number")).coalesce(1).write.option("parquet.block.size", 8 << 20).parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        copy = materialize(spark.read.parquet(path).withColumn("task", F.spark_partition_id()), "numbers_by_task")
+        assert copy.select("task").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
