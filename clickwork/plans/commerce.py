@@ -209,7 +209,7 @@ GROUP BY 1
 
 
 def _sessions(spark, root, corrected=False):
-    ev = pipeline.keyed_events(spark, root, corrected=corrected)
+    ev = pipeline.keyed_events(spark, root, corrected=corrected, numbered=False)
     return build_sessions(ev, corrected=corrected, parts=("touches", "bounds"))
 
 
@@ -229,7 +229,7 @@ def ad_performance_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def gclid_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with click ids per date, and how many match a known campaign click."""
-    ev = pipeline.keyed_events(spark, root)
+    ev = pipeline.keyed_events(spark, root, numbered=False)
     s = session_rollup(ev, parts=("touches", "bounds"))
     return ads.gclid_match_audit(s, ad_campaign_lookup(spark, root))
 
