@@ -14,7 +14,7 @@ from clickwork.plans.sessions import BOUND_COLUMNS, ENGAGEMENT_COLUMNS, build_se
 from clickwork.session import scratch_path
 from clickwork.sources.export import read_table
 from clickwork.sources.layers import LayerStore
-from clickwork.sources.sinks import materialize
+from clickwork.sources.sinks import fit_session, materialize
 
 LAYERS = ("identity", "events", "sessions", "users")
 REFRESHED_COLUMNS = [*BOUND_COLUMNS, *(c for c in ENGAGEMENT_COLUMNS if c not in SESSION_KEYS), "change"]
@@ -25,6 +25,7 @@ def store_warehouse(export: DataFrame, suffixes: DataFrame, target: str) -> Laye
 
     The four tables become current together. ``suffixes`` are the public domain-suffix rules.
     """
+    fit_session(export)
     store = LayerStore(export.sparkSession, target)
     ident = store.write("identity", identity.stitch_identity(export))
     sources = domains.registrable_domains(domains.referral_sources(export), suffixes, "event_manual_source")
@@ -55,12 +56,21 @@ def stored_sessions_by_channel(store: LayerStore) -> DataFrame:
     return channel_report(store.read("events"))
 
 
-def _stored_form(export: DataFrame, ident: DataFrame) -> DataFrame:
-    """Bounds and engagement of the export's sessions, with their device."""
-    keyed = events.key_events(flatten.flatten_events(export), ident, numbered=False)
+def _stored_form(flat: DataFrame, ident: DataFrame) -> DataFrame:
+    """Bounds and engagement of the sessions of flat events, with their device."""
+    keyed = events.key_events(flat, ident, numbered=False)
     return session_rollup(keyed, extra_aggs={"user_pseudo_id": F.min("user_pseudo_id")}, parts=("bounds", "engagement"))
 
 
+def recomputed(export: DataFrame, touched: DataFrame, ident: DataFrame) -> DataFrame:
+    """The stored form of the sessions of ``export`` whose key is in ``touched`` (column ``_session``).
+
+    Events are flat before they meet the keys, so that no parameter bags are shuffled.
+    """
+    flat = flatten.flatten_events(export).withColumn("_session", session_key())
+    return _stored_form(flat.join(touched, "_session", "left_semi").drop("_session"), ident)
+
+
 def refresh_sessions(export: DataFrame, target: str) -> LayerStore:
     """Brings the session table under ``target`` up to date with the shards of ``export`` it has not seen.
 
@@ -70,6 +80,7 @@ def refresh_sessions(export: DataFrame, target: str) -> LayerStore:
     ``new``, ``restitched`` (now under another user), ``updated`` or ``unchanged``. A run that
     stops leaves the former table; the next one does the whole refresh.
     """
+    fit_session(export)
     store = LayerStore(export.sparkSession, target)
     shards, before, logins = store.read("shards"), store.read("sessions"), store.read("logins")
     # one name per day
@@ -82,14 +93,14 @@ def refresh_sessions(export: DataFrame, target: str) -> LayerStore:
         now = now.unionByName(logins).groupBy("user_pseudo_id", "user_id").agg(F.max("last_ts").alias("last_ts"))
     ident = identity.stitched(identity.graph_of_logins(store.write("logins", now)))
     if before is None:
-        store.write("sessions", _stored_form(export, ident).withColumn("change", F.lit("new")))
+        store.write("sessions", _stored_form(flatten.flatten_events(export), ident).withColumn("change", F.lit("new")))
         store.publish()
         return store
 
     with_key = lambda rows: rows.withColumn("ga_session_id", F.coalesce(param("ga_session_id", INT), F.lit(0))).withColumn("_session", session_key())
     touched = with_key(arrived.where("user_pseudo_id IS NOT NULL")).select("_session").distinct()
     touched = store.write("touched", touched)
-    again = _stored_form(with_key(export).join(touched, "_session", "left_semi").drop("_session", "ga_session_id"), ident)
+    again = recomputed(export, touched, ident)
     kept = before.drop("change").join(touched, before["full_session_id"] == touched["_session"], "left_anti")
     moved = kept.withColumnRenamed("primary_user_id", "_former") \
         .join(ident.select(F.col("ig_user_pseudo_id").alias("user_pseudo_id"), "primary_user_id"), "user_pseudo_id").drop("_former")
