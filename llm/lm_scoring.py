@@ -38,6 +38,8 @@ GATES = 12
 RARE_BELOW = 200_000
 #: So many of the most frequent strings are looked up without a join.
 HELD_STRINGS = 1 << 19
+#: A task adds up its counts of words or strings when it holds so many, and hands them on if half are left.
+HELD_COUNTS = 1 << 20
 #: How far a text may turn out to follow the training texts: factors on the mixed prediction.
 TRUST = (0.6, 0.8, 1.0, 1.25)
 _SCORES = [f"score_{k}" for k in range(len(TRUST))]
@@ -71,12 +73,12 @@ def coded(chunk: Chunk, words: Words) -> tuple[np.ndarray, np.ndarray]:
     data[at] = LOWER[chunk.data[np.minimum(source, max(len(chunk.data) - 1, 0))]]
     data[inside + size - 1] = 32
     data[bounds[1:] - 1] = 0
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], length)
     strings = data.copy()
     for k in range(1, STRING):
-        before = np.zeros(len(data), np.uint64)
-        before[k:] = data[:-k] if k < len(data) else before[k:]
-        strings |= np.where(place >= k, before, 0).astype(np.uint64) << np.uint64(8 * k)
+        strings[k:] |= data[:-k] << np.uint64(8 * k)
+    for k in range(STRING - 1):  # the first strings of a text hold nothing of the text before
+        at = bounds[:-1][length > k] + k
+        strings[at] &= np.uint64((1 << 8 * (k + 1)) - 1)
     return strings, bounds
 
 
@@ -86,22 +88,34 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-def occurrences(texts: DataFrame) -> DataFrame:
-    """(kind, code, n): words, text ends and coded strings of all given texts, added up by batch."""
-    def count(batches):
-        for batch in batches:
-            found: dict[str, list] = {"word": [], "string": []}
-            for chunk in text_chunks(batch.column(0)):
-                words = words_of(chunk)
-                found["string"].append(_counted(coded(chunk, words)[0]))
-                found["word"].append(_counted(np.append(words.code, np.full(chunk.last - chunk.first, END))))
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, n = (np.concatenate(x) for x in zip(*parts))
+    code, first = np.unique(codes, return_inverse=True)
+    return code, np.bincount(first, n).astype(np.int64)
+
+
+def _occurring(batches):
+    """The counts of each batch, in several parts if it holds many different strings, so that memory does not follow its size."""
+    def part(kind, code, n):
+        return pa.RecordBatch.from_arrays([pa.array([kind] * len(code)), pa.array(code.view(np.int64)), pa.array(n)], ["kind", "code", "n"])
+
+    for batch in batches:
+        found: dict[str, list] = {"word": [], "string": []}
+        for chunk in text_chunks(batch.column(0)):
+            words = words_of(chunk)
+            found["string"].append(_counted(coded(chunk, words)[0]))
+            found["word"].append(_counted(np.append(words.code, np.full(chunk.last - chunk.first, END))))
             for kind, parts in found.items():
-                if parts:
-                    codes, n = (np.concatenate(x) for x in zip(*parts))
-                    code, first = np.unique(codes, return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(code)), pa.array(code.view(np.int64)), pa.array(np.bincount(first, n).astype(np.int64))], ["kind", "code", "n"])
+                if sum(len(code) for code, _ in parts) >= HELD_COUNTS:
+                    parts[:] = [_merged(parts)]
+                    if len(parts[0][0]) >= HELD_COUNTS // 2:
+                        yield part(kind, *parts.pop())
+        yield from (part(kind, *_merged(parts)) for kind, parts in found.items() if parts)
 
-    return texts.select("text").mapInArrow(count, "kind string, code long, n long")
+
+def occurrences(texts: DataFrame) -> DataFrame:
+    """(kind, code, n): words, text ends and coded strings of all given texts, added up in part."""
+    return texts.select("text").mapInArrow(_occurring, "kind string, code long, n long")
 
 
 def _followers(batches):

@@ -8,10 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from text_rows import documents, odd_texts, sentence, words
 
 from llm import decontamination, language_id, lm_scoring, token_counts, toxicity
+from llm.textarrays import text_chunks
 
 
 def _invented(letters: str, rng: random.Random, n: int) -> str:
@@ -93,6 +95,21 @@ def _counted_strings(spark, n: dict[int, int]):
     return spark.createDataFrame(list(n.items()), "code long, n long")
 
 
+def test_counts_are_handed_on_while_a_batch_is_read(monkeypatch):
+    rng = random.Random(31)
+    texts = [" ".join(sentence(rng, 70) for _ in range(400)) for _ in range(60)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    whole = pa.Table.from_batches(lm_scoring._occurring([batch])).to_pylist()
+    monkeypatch.setattr(lm_scoring, "HELD_COUNTS", 1)
+    parts = list(lm_scoring._occurring([batch]))
+    chunks = len(list(text_chunks(batch.column(0))))
+    assert chunks > 1 and len(parts) == 2 * chunks
+    added = Counter()
+    for row in pa.Table.from_batches(parts).to_pylist():
+        added[row["kind"], row["code"]] += row["n"]
+    assert added == {(row["kind"], row["code"]): row["n"] for row in whole}
+
+
 def test_next_byte_probabilities_add_up(spark):
     rng = np.random.default_rng(15)
     n = {0x6162636465 << 8 | i: int(rng.integers(0, 9)) for i in range(256)}
