@@ -2,15 +2,18 @@
 
 ``run(spark, folder)`` reads ``documents`` and ``benchmark`` of a warehouse folder. Every
 stage gets the documents its predecessor kept and returns documents with the same columns;
-its table is written and read again, so a lost executor costs one stage at most.
+its table is written and read again, so a lost executor costs one stage at most. What a
+stage has written on the way is removed, so disk use does not add up over the stages.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.sources.sinks import materialize
+from clickwork.sources.sinks import materialize_alone
 from llm.decontamination import leaked_passages
 from llm.jaccard_join import near_duplicates
 from llm.language_id import fit_languages, identified
@@ -24,13 +27,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return identified(docs, fit_languages(docs), docs.columns).where(~F.col("rejected")).select(*docs.columns)
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate component: the smallest doc_id, then the smallest text key."""
+def _first_of_groups(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     grouped = found.where("n_shingles > 0")
     first = grouped.groupBy("root").agg(F.min(F.struct("doc_id", *TEXT_KEY)).alias("first")).select("first.*")
     alone = found.where("n_shingles = 0").select("doc_id", *TEXT_KEY).distinct()
-    chosen = first.union(alone).select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in TEXT_KEY))
+    return first.union(alone).select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in TEXT_KEY))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each near-duplicate component: the smallest doc_id, then the smallest text key."""
+    chosen = materialize_alone(partial(_first_of_groups, docs), "first_of_groups")
     keyed = with_text_key(docs)
     same = keyed["doc_id"].eqNullSafe(chosen["_id"])
     for c in TEXT_KEY:
@@ -59,11 +66,15 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return with_text_key(docs).join(leaks, TEXT_KEY, "left_anti").select(*docs.columns)
 
 
+def _copies(docs: DataFrame, key: list[str]) -> DataFrame:
+    return mixed_documents(docs).groupBy(*key).agg(F.sum("copies").cast("int").alias("copies")) \
+        .where("copies > 0").withColumnsRenamed({c: f"_{c}" for c in [*key, "copies"]})
+
+
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document as often as the source mix says; copies are rows of their own."""
     key = ["doc_id", *TEXT_KEY]
-    copies = mixed_documents(docs).groupBy(*key).agg(F.sum("copies").cast("int").alias("copies")) \
-        .where("copies > 0").withColumnsRenamed({c: f"_{c}" for c in [*key, "copies"]})
+    copies = materialize_alone(partial(_copies, docs, key), "copies")
     keyed = with_text_key(docs).dropDuplicates(key)
     same = keyed["doc_id"].eqNullSafe(copies["_doc_id"])
     for c in TEXT_KEY:
@@ -84,5 +95,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` table of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

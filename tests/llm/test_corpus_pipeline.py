@@ -8,7 +8,7 @@ import random
 from text_rows import documents, odd_texts, sentence
 
 import corpus_pipeline
-from clickwork.session import scratch_path
+from clickwork.session import checkpoint_root, scratch_path
 
 
 def test_stages_keep_columns_and_take_effect(spark):
@@ -39,3 +39,15 @@ def test_null_and_shared_ids_lose_no_document(spark):
     docs = documents(spark, [*texts, texts[0], texts[3]], ids=[None, None, None, 7, 7, 8, None, 9])
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == sorted(texts)
+
+
+def test_stages_leave_no_steps_behind(spark):
+    rng = random.Random(23)
+    texts = [sentence(rng, 60) for _ in range(12)]
+    docs = documents(spark, [*texts, texts[0]])
+    for stage, left in ((corpus_pipeline.one_of_each_group, "first_of_groups"), (corpus_pipeline.mixed_to_targets, "copies")):
+        before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+        result = stage(spark, docs, "")
+        written = set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before
+        assert [name.rsplit("-", 1)[0] for name in written] == [left]
+        assert result.count() > 0
