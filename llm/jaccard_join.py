@@ -13,8 +13,11 @@ at least 0.75; chains of links form components.
    looked-up tokens; every membership is verified on the full sets.
 3. The token-group matrix holds, for each group, the union of its members' looked-up
    tokens. A set is compared with another group only if it hits that union, and sizes and
-   places there allow the similarity; only such groups are opened, and their members verified.
-   Sets of one group are connected already and are never compared pair by pair.
+   places there allow the similarity; only such groups are opened. Sets of one group are
+   connected already and are never compared pair by pair.
+4. In an opened group, sets are looked up by what sets them apart from the group's centre. A
+   set that does not link to the centre can link only to members that differ from it in the
+   same tokens, and near copies at the edge of a large group mostly differ each in its own way.
 
 Each set also has a parity sketch of two to four bits for each token. Two sketches differ in
 no more bits than the sets do in tokens, so a pair whose sketches differ too much cannot
@@ -203,10 +206,10 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     # are still apart then are opened
     rows = _grouped(rows, links)
     asking = materialize(_qualifying(rows), "qualifying_groups")
-    centred = asking.select("a", "root").distinct().join(_centres(links), "root", "left").select("a", F.coalesce("centre", "root").alias("b"))
+    centres = materialize(_centres(links), "centres")
+    centred = asking.select("a", "root").distinct().join(centres, "root", "left").select("a", F.coalesce("centre", "root").alias("b"))
     links = links.union(_verified(documents, held, centred))
-    pairs = _opened(_apart(asking, connected_components(links)), rows)
-    return connected_components(links.union(_verified(documents, held, pairs)))
+    return connected_components(links.union(_opened(documents, held, _apart(asking, connected_components(links)), rows, centres)))
 
 
 def _centres(links: DataFrame) -> DataFrame:
@@ -253,13 +256,59 @@ def _may_fit(least: str, most: str, left: str) -> Column:
     return _sizes_fit(least, most) & (overlap * (100 + PERCENT) >= (size + F.col(least)) * PERCENT)
 
 
-def _opened(asking: DataFrame, rows: DataFrame) -> DataFrame:
-    """(a, b): sets and the members of the larger groups they ask, as far as sizes and places allow a link.
+def _opened(documents: DataFrame, held: DataFrame, asking: DataFrame, rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """The links (a, b) between sets and members of the larger groups they ask.
 
-    A group of one set has been tried as its own centre.
+    None of the asking sets links to the group's centre. A group of one set has been tried as
+    its own centre.
     """
-    members = rows.where("group_size > 1").select("token", "root", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("left").alias("other_left"))
-    return asking.where("group_size > 1").join(members, ["token", "root"]).where(_may_fit("other", "other", "other_left")).select("a", "b").distinct()
+    asking = asking.where("group_size > 1")
+    members = rows.join(asking.select("token", "root").distinct(), ["token", "root"], "left_semi").select("root", "set_id", F.lit(False).alias("asks"))
+    compared = asking.select("root", F.col("a").alias("set_id"), F.lit(True).alias("asks")).union(members).distinct()
+    compared = materialize(compared.join(centres, "root"), "asked_groups")
+    wanted = compared.select("set_id").union(compared.select("centre")).distinct()
+    full = materialize(_full_sets(documents, wanted.join(held.select("set_id", "size", "text.*"), "set_id")), "full_sets")
+    apart = materialize(_differences(compared, full), "differences")
+    return materialize(_checked(_differing_alike(apart), full, _do_link), "verified_pairs")
+
+
+def _differences(compared: DataFrame, full: DataFrame) -> DataFrame:
+    """Each compared set with the tokens that only it or only its group's centre has."""
+    def differ(batches):
+        for batch in batches:
+            sides = zip(batch.column("content"), batch.column("of_centre"))
+            tokens = [np.setxor1d(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), assume_unique=True).view(np.int64) for pair in sides]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in ("root", "set_id", "asks", "size", "centre_size")), pa.array(tokens, pa.list_(pa.int64()))],
+                ["root", "set_id", "asks", "size", "centre_size", "tokens"])
+
+    centre = full.select(F.col("set_id").alias("centre"), F.col("size").alias("centre_size"), F.col("content").alias("of_centre"))
+    return compared.join(centre, "centre").join(full, "set_id").select("root", "set_id", "asks", "size", "centre_size", "content", "of_centre") \
+        .mapInArrow(differ, "root long, set_id long, asks boolean, size long, centre_size long, tokens array<long>")
+
+
+def _differing_alike(apart: DataFrame) -> DataFrame:
+    """(a, b): asking sets and members that share enough of their differences from the centre to link.
+
+    Two sets differ in their differences from the centre, less twice those they share. Sets of
+    n and m tokens link if (100 + PERCENT) * difference <= (100 - PERCENT) * (n + m), so with
+    ``excess`` = (100 + PERCENT) * differences - (100 - PERCENT) * size, they need
+    2 * (100 + PERCENT) * shared >= the sum of both excesses. That of an asking set is above
+    (100 - PERCENT) * (size of the centre), as it does not link there; that of a member is
+    never below the negative of this. Rare differences come first in the order, so the first
+    one that two sets share bounds how many they share by what is left of either.
+    """
+    excess = F.size("tokens") * (100 + PERCENT) - F.col("size") * (100 - PERCENT)
+    tokens = apart.select("root", "set_id", "asks", excess.alias("excess"), (F.col("centre_size") * (100 - PERCENT)).alias("slack"), F.explode("tokens").alias("token"))
+    both = tokens.groupBy("root", "token").agg(F.count("*").alias("n"), F.bool_or("asks").alias("asked"), F.bool_and("asks").alias("only_asked")) \
+        .where("asked and not only_asked").select("root", "token", "n")
+    from_last = Window.partitionBy("root", "set_id").orderBy(F.desc("n"), F.desc("token"))  # at most the tokens of two sets
+    reach = F.row_number().over(from_last) * (2 * (100 + PERCENT))
+    tokens = materialize(tokens.join(both, ["root", "token"]).withColumn("reach", reach).where(
+        F.when(F.col("asks"), F.col("reach") >= F.col("excess") - F.col("slack")).otherwise(F.col("reach") > F.col("excess") + F.col("slack"))), "shared_differences")
+    side = lambda asks, k: tokens.where(F.col("asks") == asks).select("root", "token", F.col("set_id").alias(k), F.col("excess").alias(f"excess_{k}"), F.col("reach").alias(f"reach_{k}"))
+    return side(True, "a").join(side(False, "b"), ["root", "token"]) \
+        .where(F.least("reach_a", "reach_b") >= F.col("excess_a") + F.col("excess_b")).select("a", "b").distinct()
 
 
 def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from text_rows import documents, odd_texts, sentence, words
 
+from llm import jaccard_join
 from llm.jaccard_join import _least_difference, _sketches, near_duplicates
 from llm.repeated_strings import LENGTH, without_repeats
 
@@ -45,6 +46,25 @@ def test_components_match_all_pairs(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == _components(texts, ids)
 
 
+def test_edge_of_a_large_group_is_not_compared_pair_by_pair(spark):
+    rng = random.Random(4)
+    centre = frozenset(range(140))
+    links = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+
+    def changed(tokens, n):
+        return (tokens - set(rng.sample(sorted(tokens), n))) | {rng.randrange(1000, 10**9) for _ in range(n)}
+
+    members = [changed(centre, rng.randint(1, 15)) for _ in range(150)]
+    asking = [x for x in (changed(rng.choice([centre, *members]), rng.randint(12, 30)) for _ in range(250)) if not links(x, centre)]
+    sets = [*asking, *members]
+    rows = [(1, i, i < len(asking), len(x), len(centre), sorted(x ^ centre)) for i, x in enumerate(sets)]
+    apart = spark.createDataFrame(rows, "root long, set_id long, asks boolean, size long, centre_size long, tokens array<long>")
+    found = {(r.a, r.b) for r in jaccard_join._differing_alike(apart).collect()}
+    linked = {(i, j) for i in range(len(asking)) for j in range(len(asking), len(sets)) if links(sets[i], sets[j])}
+    assert linked and linked <= found
+    assert len(found) < len(linked) + len(asking) * len(members) / 20
+
+
 def test_no_documents(spark):
     empty = documents(spark, ["x"]).where("false")
     assert near_duplicates(empty).count() == 0
