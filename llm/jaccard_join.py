@@ -45,6 +45,8 @@ PERCENT = 75
 #: COMMON_SHARE * (mean set size) such tokens, whatever the number of documents.
 COMMON_SHARE = 5000
 DOCUMENTS_PER_TASK = 20_000
+#: Tokens that a task gathers before it reports the repeated ones: 32 MB, whatever the length of the texts.
+HELD_TOKENS = 1 << 22
 #: Hubs drawn for each token; more join more of a loose group before its sets are compared.
 HUBS = 6
 #: Hubs are drawn among sets of like size; sizes of one step differ by a factor of up to exp(1 / SIZE_STEPS).
@@ -63,6 +65,31 @@ def _sets(batch_text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield chunk.first, chunk.last, np.searchsorted(text, np.arange(chunk.last - chunk.first + 1)), code
 
 
+def _repeated(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(token, n) of the tokens that occur more than once. Sorts ``tokens`` in place."""
+    tokens.sort()
+    again = np.zeros(len(tokens) + 1, bool)  # whether a token equals the one before it
+    again[1:-1] = tokens[1:] == tokens[:-1]
+    first, last = np.flatnonzero(~again[:-1] & again[1:]), np.flatnonzero(again[:-1] & ~again[1:])
+    for at in range(0, len(first), 1 << 18):
+        part = slice(at, at + (1 << 18))
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[first[part]].view(np.int64)), pa.array(last[part] - first[part] + 1)], ["token", "n"])
+
+
+def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(token, n) of the tokens that two or more texts hold, for each HELD_TOKENS gathered."""
+    held, n = np.empty(HELD_TOKENS, np.uint64), 0
+    for batch in batches:
+        for *_, code in _sets(batch.column(0)):
+            if n + len(code) > HELD_TOKENS:
+                yield from _repeated(held[:n])
+                n = 0
+            if len(code) <= HELD_TOKENS:  # else one very long text, which holds each of its tokens once
+                held[n:n + len(code)] = code
+                n += len(code)
+    yield from _repeated(held[:n])
+
+
 def common_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the tokens that many documents hold, and how many hold each.
 
@@ -70,17 +97,9 @@ def common_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     of them hold; Spark adds the reports up. The tokens only set the order of look-ups, so a
     token near the limit may fall on either side without changing any result.
     """
-    def count(batches):
-        codes = [tokens for batch in batches for *_, tokens in _sets(batch.column(0))]
-        code, n = np.unique(np.concatenate(codes or [np.zeros(0, np.uint64)]), return_counts=True)
-        for at in range(0, len(code), 1 << 20):
-            part = slice(at, at + (1 << 20))
-            again = n[part] > 1
-            yield pa.RecordBatch.from_arrays([pa.array(code[part][again].view(np.int64)), pa.array(n[part][again])], ["token", "n"])
-
     total = documents.count()
     least = max(10, total // COMMON_SHARE)
-    rows = documents.select("text").coalesce(-(-total // DOCUMENTS_PER_TASK) or 1).mapInArrow(count, "token long, n long").groupBy("token") \
+    rows = documents.select("text").coalesce(-(-total // DOCUMENTS_PER_TASK) or 1).mapInArrow(_count_repeated, "token long, n long").groupBy("token") \
         .agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
@@ -146,7 +165,8 @@ def _checked(pairs: DataFrame, sets: DataFrame, links) -> DataFrame:
     """The pairs (a, b) of set ids for which ``links(bytes of a, bytes of b, size of a, size of b)`` holds."""
     def check(batches):
         for batch in batches:
-            keep = pa.array([links(*x) for x in zip(*(batch.column(k).to_pylist() for k in ("of_a", "of_b", "size_a", "size_b")))], pa.bool_())
+            contents = ((x.as_buffer() for x in batch.column(k)) for k in ("of_a", "of_b"))  # read in place
+            keep = pa.array([links(*x) for x in zip(*contents, *(batch.column(k).to_pylist() for k in ("size_a", "size_b")))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
     side = lambda k: sets.select(F.col("set_id").alias(k), F.col("content").alias(f"of_{k}"), F.col("size").alias(f"size_{k}"))

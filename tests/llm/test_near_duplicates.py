@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from text_rows import documents, odd_texts, sentence, words
 
 from llm import jaccard_join
@@ -65,6 +67,19 @@ def test_edge_of_a_large_group_is_not_compared_pair_by_pair(spark):
     assert len(found) < len(linked) + len(asking) * len(members) / 20
 
 
+def test_counting_tokens_takes_bounded_memory():
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"w{i}" for i in range(5000)])
+    texts = [" ".join(vocabulary[rng.integers(0, 5000, 300)]) for _ in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    rows = sum(len(found) for found in jaccard_join._count_repeated(batch for _ in range(10)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 800_000
+    assert peak < 150e6
+
+
 def test_no_documents(spark):
     empty = documents(spark, ["x"]).where("false")
     assert near_duplicates(empty).count() == 0
